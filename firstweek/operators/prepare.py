@@ -40,9 +40,13 @@ CLASSIFIED_COLUMNS = ATTACHED_COLUMNS[:10] + ["tran_group"]
 LOOKUP_BROADCAST_MAX_ROWS = 100_000
 
 
-def standardize(txns: DataFrame) -> DataFrame:
-    """Keep the columns the jobs use and give four of them their working names; load_ts is dropped."""
-    return txns.select(*[F.col(src).alias(RENAMES.get(src, src)) for src in _source_names()])
+def standardize(txns: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Keep the columns the jobs use and give four of them their working names; load_ts is dropped.
+
+    ``extra`` names further columns to carry along unchanged.
+    """
+    renamed = [F.col(src).alias(RENAMES.get(src, src)) for src in _source_names()]
+    return txns.select(*renamed, *extra)
 
 
 def _source_names() -> list[str]:

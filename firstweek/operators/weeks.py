@@ -56,7 +56,8 @@ def posting_days(qualifying_postings: DataFrame) -> DataFrame:
     """
     exprs = _total_exprs()
     return qualifying_postings.groupBy("account_id", "transaction_date").agg(
-        *[e.alias(n) for n, e in exprs.items()]
+        *[e.alias(n) for n, e in exprs.items()],
+        F.count(F.lit(1)).alias("posting_rows"),
     )
 
 
@@ -79,6 +80,7 @@ def account_days(days: DataFrame, accounts: DataFrame, distinct_accounts: bool =
         F.min(F.when(opening, date_open)).alias("opened"),
         F.max(F.datediff(txn_date, date_open) <= profiles.OPENING_PERIOD_DAYS).alias("young"),
         F.max("original_credit_limit").alias("limit_max"),
+        F.sum(F.when(txn_date < date_open, F.col("posting_rows")).otherwise(F.lit(0))).alias("preopen_rows"),
     )
 
 
@@ -142,3 +144,32 @@ def history_features_from_days(days: DataFrame) -> DataFrame:
         F.coalesce(F.datediff("anchor", "opened"), F.lit(0)).alias("days_to_ftran"),
     )
     return features(totals, profiles.HISTORY.credit_sign)
+
+
+def account_anchors_from_days(days: DataFrame) -> DataFrame:
+    """(account_id, first_date, seventh_tran_date, anchor, opened) under the history rules."""
+    first_open_day = F.min(F.when(F.col("opened").isNotNull(), F.col("transaction_date")))
+    per_account = days.groupBy("account_id").agg(
+        F.min("transaction_date").alias("first_date"),
+        first_open_day.alias("first_open_day"),
+        F.min("opened").alias("opened"),
+    )
+    return per_account.select(
+        "account_id",
+        "first_date",
+        F.date_add("first_date", profiles.WEEK_DAYS).alias("seventh_tran_date"),
+        F.coalesce("first_open_day", "first_date").alias("anchor"),
+        "opened",
+    )
+
+
+def week_totals_columns(totals: DataFrame) -> DataFrame:
+    """debit_credit_totals layout from history week totals."""
+    return totals.select(
+        F.col("account_id"),
+        F.col("credit_limit").cast(MONEY).alias("credit_limit"),
+        F.coalesce(F.col("purchase_debit"), F.lit(0)).cast(MONEY).alias("purchase_debit"),
+        F.coalesce(F.col("purchase_credit"), F.lit(0)).cast(MONEY).alias("purchase_credit"),
+        F.col("cash_debit_count").cast("bigint").alias("cash_debit_count"),
+        F.col("cash_credit_count").cast("bigint").alias("cash_credit_count"),
+    )
