@@ -21,13 +21,17 @@ def _key_column(key: bytes | str) -> Column:
     return F.unhex(F.lit(raw.hex()))
 
 
-def decrypt_value(value: Column, key: bytes | str) -> Column:
-    """Plaintext of one base64 ECB value, trimmed; null stays null."""
+def decrypt_bytes(value: Column, key: bytes | str) -> Column:
+    """Raw plaintext bytes of one base64 ECB value (whole blocks, no cipher padding)."""
     k = _key_column(key)
     padding_block = F.aes_encrypt(F.lit(b""), k, F.lit("ECB"), F.lit("PKCS"))
     cipher = F.concat(F.unbase64(value), padding_block)
-    plain = F.aes_decrypt(cipher, k, F.lit("ECB"), F.lit("PKCS"))
-    text = F.decode(plain, "UTF-8")
+    return F.aes_decrypt(cipher, k, F.lit("ECB"), F.lit("PKCS"))
+
+
+def decrypt_value(value: Column, key: bytes | str) -> Column:
+    """Plaintext of one base64 ECB value, trimmed; null stays null."""
+    text = F.decode(decrypt_bytes(value, key), "UTF-8")
     return F.when(value.isNotNull(), F.regexp_replace(text, WHITESPACE_EDGES, ""))
 
 
