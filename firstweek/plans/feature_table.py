@@ -51,8 +51,10 @@ def replace_dates(spark: SparkSession, rows: DataFrame, table: str, dates: list[
     chosen = rows.join(F.broadcast(keep), PARTITION, "left_semi").select(*schemas.FEATURE_COLUMNS)
     present = {r[PARTITION] for r in chosen.select(PARTITION).distinct().collect()}
     if present:
+        # One task per date: each replaced partition gets one file instead of one per input task.
         (
-            chosen.write.mode("overwrite")
+            chosen.repartition(PARTITION)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION)
             .parquet(table)
