@@ -106,3 +106,17 @@ SELECT a, account_id, {_date_text('transaction_date')} AS transaction_date, tran
        tran_terms_bal, merchant_category_code, debit_credit_indicator, updated_by
 FROM qa_check_extract
 """
+
+FEATURE_COHORT_SUMMARY = f"""
+SELECT c.open_month, c.product_code, CAST(count(*) AS BIGINT) AS accounts,
+       CAST(sum(f.days_to_ftran) AS BIGINT) AS sum_days_to_ftran,
+       CAST(sum(f.fwamtprch) AS DECIMAL(28,2)) AS sum_fwamtprch,
+       min(f.fwpctprchcl) AS min_fwpctprchcl, max(f.fwpctprchcl) AS max_fwpctprchcl,
+       CAST(sum(f.fwmccnumth) AS BIGINT) AS sum_fwmccnumth,
+       CAST(sum(f.fwnumcash) AS BIGINT) AS sum_fwnumcash,
+       CAST(sum(f.fwnumthigh) AS BIGINT) AS sum_fwnumthigh
+FROM ({fs.HISTORY_FEATURES}) f
+LEFT JOIN (SELECT account_id, CAST(date_trunc('month', min(date_open)) AS DATE) AS open_month, min(product_code) AS product_code
+           FROM card_accounts GROUP BY account_id) c USING (account_id)
+GROUP BY c.open_month, c.product_code
+"""

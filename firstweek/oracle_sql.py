@@ -41,6 +41,7 @@ def statements() -> dict[str, str]:
         "late_arrivals": c.LATE_ARRIVALS,
         "preopen_activity_accounts": c.PREOPEN_ACTIVITY_ACCOUNTS,
         "coerce_dates": c.COERCE_DATES,
+        "feature_cohort_summary": c.FEATURE_COHORT_SUMMARY,
     }
     for col in ("days_to_ftran", "fwamtprch", "fwpctprchcl", "fwnumcash", "fwmccnumth", "fwnumthigh"):
         out[col] = f.feature_column_sql(col)

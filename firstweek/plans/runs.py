@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from firstweek import profiles
 from firstweek.functions.columns import parse_date_text
 from firstweek.operators import prepare, quality, weeks
-from firstweek.operators import reconcile
+from firstweek.operators import monitoring, reconcile
 from firstweek.plans import feature_table, jobs, replay
 from firstweek.sources import tables
 
@@ -206,6 +206,12 @@ def run_qa_extract_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.qa_extract_reconcile(tables.read_extract(spark, tables_dir), txns, accounts, lookup)
 
 
+def run_feature_cohort_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History features summed per opening month and card product, to watch model inputs drift."""
+    txns, accounts, lookup = tables.read_inputs(spark, tables_dir)
+    return monitoring.feature_cohort_summary(jobs.history_features(txns, accounts, lookup), accounts)
+
+
 # --- replays ------------------------------------------------------------------------------------
 
 

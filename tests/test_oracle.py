@@ -40,6 +40,7 @@ RUNS = {
     "late_arrivals": runs.run_late_arrivals,
     "preopen_activity_accounts": runs.run_preopen_activity_accounts,
     "coerce_dates": runs.run_coerce_dates,
+    "feature_cohort_summary": runs.run_feature_cohort_summary,
     "days_to_ftran": runs.run_days_to_ftran,
     "fwamtprch": runs.run_fwamtprch,
     "fwpctprchcl": runs.run_fwpctprchcl,
