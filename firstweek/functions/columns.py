@@ -84,4 +84,6 @@ DATE_TEXT = r"^\d{4}-\d{2}-\d{2}( 00:00:00)?$"
 def parse_date_text(text: Column) -> Column:
     """Date from extract text: trimmed ``YYYY-MM-DD`` or ``YYYY-MM-DD 00:00:00``; other text gives null."""
     t = F.trim(text)
-    return F.when(t.rlike(DATE_TEXT), F.to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+    # try_to_timestamp gives null, not an error, for impossible dates such as 2024-02-30
+    parsed = F.try_to_timestamp(F.substring(t, 1, 10), F.lit("yyyy-MM-dd"))
+    return F.when(t.rlike(DATE_TEXT), F.to_date(parsed))
