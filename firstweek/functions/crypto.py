@@ -4,6 +4,9 @@ The values carry no cipher padding: the plaintext is padded with spaces to whole
 Spark's ``aes_decrypt`` in ECB mode expects PKCS padding, so one extra block holding only PKCS padding
 (the encryption of empty input under the same key) is appended before decrypting. The result is
 decoded as UTF-8 and stripped of surrounding white space. Everything runs as built-in expressions.
+
+The key travels as a literal in the query plan and never appears in results. Sessions that print or
+log plans should set ``spark.sql.redaction.string.regex`` so that plan text hides it.
 """
 
 from __future__ import annotations

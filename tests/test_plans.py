@@ -51,3 +51,20 @@ def test_replay_plan(spark, data_dir):
 def test_lookup_is_broadcast(spark, data_dir):
     plan = _plan(jobs.history_features(*_inputs(spark, data_dir)))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_postings_are_reduced_before_account_keyed_steps(spark, data_dir):
+    """A heavy account never reaches the per-account window or join as raw postings."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.history_features(*_inputs(spark, data_dir)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lines = plan.splitlines()
+    window = next(i for i, line in enumerate(lines) if "Window [" in line)
+    scan = next(i for i in range(window, len(lines)) if "card_transactions.parquet" in lines[i])
+    between = lines[window:scan]
+    day_aggs = [line for line in between if "HashAggregate(keys=[account_id" in line and "transaction_date" in line]
+    assert len(day_aggs) >= 3  # fold after the account join, final and partial account-day totals
+    first_shuffle = next(line for line in reversed(between) if "Exchange hashpartitioning(" in line)
+    assert "account_id" in first_shuffle and "transaction_date" in first_shuffle
