@@ -278,13 +278,17 @@ def run_restate_late_rows(
     last_closed_end=LAST_CLOSED_END,
     table: str | None = None,
 ) -> DataFrame:
-    """Restated rows for every closed end date changed by rows loaded after ``load_cutoff``.
+    """Restate every closed end date changed by rows loaded after ``load_cutoff``.
 
-    With ``table`` given, the affected dates are also replaced there (cleared when now empty).
+    The affected dates are replaced in the feature table ``table`` (a new one under the checkpoint
+    folder if not given), dates whose new result is empty included; returns the table's rows for
+    those dates.
     """
+    target = table or scratch_folder(spark, "features")
     rows, dates = replay.restate_late_rows(*tables.read_inputs(spark, tables_dir), load_cutoff, last_closed_end)
-    if table is None:
+    feature_table.replace_dates(spark, feature_table.stage(spark, rows), target, dates)
+    if not dates:
         return rows
-    staged = feature_table.stage(spark, rows)
-    feature_table.replace_dates(spark, staged, table, dates)
-    return staged
+    keep = spark.createDataFrame([(d,) for d in dates], "seventh_tran_date date")
+    written = feature_table.read_features(spark, target)
+    return written.join(F.broadcast(keep), "seventh_tran_date", "left_semi").select(*written.columns)
