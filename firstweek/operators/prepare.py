@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstweek import profiles
-from firstweek.functions.columns import as_date, is_qualifying
+from firstweek.functions.columns import as_date, is_qualifying, parse_date_text
 
 # Source column -> working name for the four renamed transaction columns.
 RENAMES = {
@@ -144,3 +144,17 @@ def classified_postings(txns: DataFrame, accounts: DataFrame, lookup: DataFrame)
 def qualifying_postings(txns: DataFrame, accounts: DataFrame, lookup: DataFrame) -> DataFrame:
     """History input at row level, restricted to qualifying postings."""
     return qualifying(classified_postings(txns, accounts, lookup))
+
+
+def date_like_columns(df: DataFrame) -> list[str]:
+    """Columns whose name contains 'date' or 'Date' (this also matches text such as updated_by)."""
+    return [c for c in df.columns if "date" in c or "Date" in c]
+
+
+def coerce_dates(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
+    """Parse the named text columns as dates (trimmed ``YYYY-MM-DD``, optionally `` 00:00:00``).
+
+    Columns are named explicitly; :func:`date_like_columns` gives the name-based choice for callers
+    who want it, knowingly including text columns that merely contain the word.
+    """
+    return df.withColumns({c: parse_date_text(F.col(c)) for c in columns})

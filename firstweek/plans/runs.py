@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstweek import profiles
-from firstweek.functions.columns import parse_date_text
 from firstweek.operators import prepare, quality, weeks
 from firstweek.operators import monitoring, reconcile
 from firstweek.plans import feature_table, jobs, replay
@@ -152,8 +151,7 @@ def run_fwnumthigh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_coerce_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    extract = tables.read_extract(spark, tables_dir)
-    return extract.withColumns({c: parse_date_text(F.col(c)) for c in EXTRACT_DATE_COLUMNS})
+    return prepare.coerce_dates(tables.read_extract(spark, tables_dir), EXTRACT_DATE_COLUMNS)
 
 
 # --- input checks -------------------------------------------------------------------------------

@@ -117,3 +117,12 @@ def test_landing_takes_each_file_once(spark, scratch):
     txns.where("account_id >= 5").write.parquet(f"{source}/day2")
     landing.land_files(spark, source, table, ck)
     assert normalized(landing.read_landed(spark, table).collect()) == normalized(txns.collect())
+
+
+def test_coerce_dates_named_columns_only(spark):
+    from firstweek.operators.prepare import coerce_dates, date_like_columns
+
+    df = spark.createDataFrame([(" 2024-01-05", "u1", "x")], "transaction_date string, updated_by string, other string")
+    assert date_like_columns(df) == ["transaction_date", "updated_by"]
+    out = coerce_dates(df, ["transaction_date"]).collect()[0]
+    assert (out.transaction_date, out.updated_by, out.other) == (dt.date(2024, 1, 5), "u1", "x")
