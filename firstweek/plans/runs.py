@@ -52,18 +52,22 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 
 def run_history_features(spark: SparkSession, tables_dir: str, cap: int | None = None) -> DataFrame:
+    """Backfill job: first-week features for every account with qualifying postings over all history."""
     return jobs.history_features(*tables.read_inputs(spark, tables_dir), cap=cap)
 
 
 def run_history_features_capped(spark: SparkSession, tables_dir: str, cap: int = REFERENCE_CAP) -> DataFrame:
+    """The history job over postings of accounts with account_id below ``cap`` only (a development sample)."""
     return run_history_features(spark, tables_dir, cap=cap)
 
 
 def run_daily_features(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, cap: int | None = None) -> DataFrame:
+    """Daily job: features for accounts whose first qualifying week ended the day before ``run_date``."""
     return jobs.daily_features(*tables.read_inputs(spark, tables_dir), run_date=run_date, cap=cap)
 
 
 def run_daily_cohort(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """Which accounts the daily job emits for ``run_date``, with their first qualifying date."""
     return jobs.daily_cohort(*tables.read_inputs(spark, tables_dir), run_date)
 
 
@@ -71,27 +75,33 @@ def run_daily_cohort(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) ->
 
 
 def run_standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings with the columns the jobs use, four renamed to their working names."""
     return prepare.standardize(tables.read_transactions(spark, tables_dir))
 
 
 def run_lookback_extract(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, cap: int | None = None) -> DataFrame:
+    """The daily job's scan: postings dated in the 97 days ending the day before ``run_date``."""
     return prepare.lookback(tables.read_transactions(spark, tables_dir), run_date, cap)
 
 
 def run_attach_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings left-joined to account records (opening date and credit limit)."""
     txns, accounts, _ = tables.read_inputs(spark, tables_dir)
     return prepare.attach_accounts(prepare.standardize(txns), accounts)
 
 
 def run_dedupe_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily job's removal of repeated postings after attaching accounts."""
     return prepare.dedupe_transactions(run_attach_accounts(spark, tables_dir))
 
 
 def run_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings with their transaction class from the three-code lookup (null matches null)."""
     return prepare.classified_postings(*tables.read_inputs(spark, tables_dir))
 
 
 def run_qualifying(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings in the four classes that count as use of the card."""
     return prepare.qualifying_postings(*tables.read_inputs(spark, tables_dir))
 
 
@@ -100,6 +110,7 @@ def _history_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_account_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account: first qualifying date, seventh day, history anchor and the opening date used."""
     return weeks.account_anchors_from_days(_history_days(spark, tables_dir))
 
 
@@ -119,6 +130,7 @@ def run_first_week_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_debit_credit_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account: first-week credit limit, purchase debit/credit sums and cash-advance counts."""
     return weeks.week_totals_columns(weeks.history_week_totals(_history_days(spark, tables_dir)))
 
 
@@ -127,30 +139,37 @@ def _feature_column(spark: SparkSession, tables_dir: str, column: str) -> DataFr
 
 
 def run_days_to_ftran(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from opening to the first qualifying use in the opening period (history)."""
     return _feature_column(spark, tables_dir, "days_to_ftran")
 
 
 def run_fwamtprch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-week purchase amount per account (history: credits added)."""
     return _feature_column(spark, tables_dir, "fwamtprch")
 
 
 def run_fwpctprchcl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-week purchases as a percentage of the credit limit (history)."""
     return _feature_column(spark, tables_dir, "fwpctprchcl")
 
 
 def run_fwnumcash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net first-week cash advances per account (history)."""
     return _feature_column(spark, tables_dir, "fwnumcash")
 
 
 def run_fwmccnumth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-week debits at listed merchant categories per account (history)."""
     return _feature_column(spark, tables_dir, "fwmccnumth")
 
 
 def run_fwnumthigh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net cash advances plus listed-merchant debits per account (history)."""
     return _feature_column(spark, tables_dir, "fwnumthigh")
 
 
 def run_coerce_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The QA extract with its two date columns parsed as dates; other text untouched."""
     return prepare.coerce_dates(tables.read_extract(spark, tables_dir), EXTRACT_DATE_COLUMNS)
 
 
@@ -158,41 +177,50 @@ def run_coerce_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_transactions_without_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that post but have no account record, so features miss opening data."""
     txns, accounts, _ = tables.read_inputs(spark, tables_dir)
     return quality.transactions_without_account(txns, accounts)
 
 
 def run_unclassified_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code triples of postings that match no lookup row and so never qualify."""
     txns, _, lookup = tables.read_inputs(spark, tables_dir)
     return quality.unclassified_transactions(txns, lookup)
 
 
 def run_conflicting_lookup_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup keys mapping to more than one transaction class."""
     return quality.conflicting_lookup_keys(tables.read_lookup(spark, tables_dir))
 
 
 def run_repeated_account_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts with several account records, which multiply postings in the history job."""
     return quality.repeated_account_rows(tables.read_accounts(spark, tables_dir))
 
 
 def run_unusable_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of postings the rules drop or ignore, per reason."""
     return quality.unusable_transactions(tables.read_transactions(spark, tables_dir))
 
 
 def run_duplicate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings held more than once (counted by history, removed by daily)."""
     return quality.duplicate_transactions(tables.read_transactions(spark, tables_dir))
 
 
 def run_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load day, postings that arrived late and the earliest date they can change."""
     return quality.late_arrivals(tables.read_transactions(spark, tables_dir))
 
 
 def run_preopen_activity_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts with qualifying use before opening, where the two profiles' weeks diverge."""
     days = _history_days(spark, tables_dir)
     return reconcile.preopen_activity_accounts(days)
 
 
 def run_profile_disagreements(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """Accounts where history and daily features differ for the week ending ``run_date - 1``."""
     inputs = tables.read_inputs(spark, tables_dir)
     return reconcile.profile_disagreements(
         jobs.history_features(*inputs), jobs.daily_features(*inputs, run_date=run_date), run_date
@@ -200,6 +228,7 @@ def run_profile_disagreements(spark: SparkSession, tables_dir: str, run_date=RUN
 
 
 def run_qa_extract_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each QA extract row checked against the postings, account records and lookup."""
     txns, accounts, lookup = tables.read_inputs(spark, tables_dir)
     return reconcile.qa_extract_reconcile(tables.read_extract(spark, tables_dir), txns, accounts, lookup)
 
@@ -214,6 +243,7 @@ def run_feature_cohort_summary(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_replay_daily(spark: SparkSession, tables_dir: str, first_run=REPLAY_FIRST_RUN, last_run=REPLAY_LAST_RUN) -> DataFrame:
+    """The union of daily runs for every run date in a range, in one pass."""
     return replay.replay_daily(*tables.read_inputs(spark, tables_dir), first_run, last_run)
 
 
@@ -224,6 +254,7 @@ def run_replay_daily_as_loaded(
     last_run=REPLAY_LAST_RUN,
     run_time: dt.time = dt.time(6, 0),
 ) -> DataFrame:
+    """What each daily run in a range saw at its run time, ignoring rows loaded later."""
     return replay.replay_daily_as_loaded(*tables.read_inputs(spark, tables_dir), first_run, last_run, run_time)
 
 
@@ -231,6 +262,7 @@ def run_replay_daily_as_loaded(
 
 
 def run_backfill_history(spark: SparkSession, tables_dir: str, cutover=CUTOVER, table: str | None = None) -> DataFrame:
+    """Load the feature table from history up to ``cutover``; returns the table read back."""
     target = table or scratch_folder(spark, "features")
     feature_table.backfill(spark, run_history_features(spark, tables_dir), target, cutover)
     return feature_table.read_features(spark, target)
