@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstweek.llm import decontamination, language_id, line_dedup, sentencepiece_codec, simhash
+from firstweek.llm import decontamination, fingerprints, language_id, licenses, line_dedup, quality
+from firstweek.llm import repeated_text as repeated_text_removal
+from firstweek.llm import sentencepiece_codec, simhash, toxicity
 from firstweek.llm.common import learning_rows, read_table
 
 
@@ -54,3 +56,41 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = sentencepiece_codec.encode_texts(docs)
     decoded = sentencepiece_codec.decode_ids(F.col("token_ids"))
     return encoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", decoded.eqNullSafe(F.col("text")).alias("exact"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labels; the others are held out."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    scorer = toxicity.fit_toxicity(docs, labels.where(learning_rows(2, 4)))
+    scored = toxicity.score_toxicity(docs, scorer)
+    return scored.select("doc_id", (~learning_rows(2, 4)).alias("held_out"), "score", "predicted")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how alike it is to a half replaced version and to the next document."""
+    return fingerprints.compare_with_next(read_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality score, learned from rules of thumb over all documents."""
+    return quality.score_quality(read_table(spark, tables_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in each document, and where the phrases stand."""
+    found = licenses.find_licenses(read_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places").alias("first_word"),
+        F.array_max("places").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes removed from each document because a string of 100 bytes around them also starts earlier."""
+    return repeated_text_removal.removal_digests(read_table(spark, tables_dir, "documents"))

@@ -13,16 +13,11 @@ import xxhash
 
 import corpus_pipeline
 from firstweek.llm import decontamination, language_id, line_dedup, sentencepiece_codec, simhash
+from text_rows import docs_of, split_words
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 LINE = "A line that is long enough to count"
 
 
-def docs_of(spark, texts, first_id=1):
-    rows = [(i, t, "en", "made-up", None if t is None else len(t)) for i, t in enumerate(texts, first_id)]
-    return spark.createDataFrame(rows, SCHEMA)
-
-
 def dedup_lines(rows, min_chars=20, min_documents=3):
     """(doc_id, text) -> kept text, number dropped; as the operator's docstring says."""
     key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))
@@ -63,10 +58,6 @@ def test_shared_lines_go_except_in_the_largest_id(spark):
     assert line_dedup.drop_shared_lines(docs.limit(0)).count() == 0
 
 
-def split_words(text):
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-
-
 def hits(text, items, window):
     words, hit, found = split_words(text), set(), set()
     for name, item in items:
