@@ -160,13 +160,15 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH, crowd: int = CRO
     A missing text is empty. Rows without ``doc_id`` come after all others. Rows that repeat a ``doc_id``
     follow one another by text.
     """
-    last = F.lit(2**63 - 1)
-    docs = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), last).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select(
+        F.col("doc_id").isNull().alias("missing"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.coalesce("text", F.lit("")).alias("text")
+    )
     keys = ["id"]
-    if not docs.groupBy("id").count().where("count > 1").isEmpty():
-        keys = ["id", "copy"]
-        docs = docs.withColumn("copy", F.row_number().over(Window.partitionBy("id").orderBy("text")))
-    key_types = ", ".join(f"{k} {'long' if k == 'id' else 'int'}" for k in keys)
+    if not docs.groupBy("missing", "id").count().where("missing OR count > 1").isEmpty():
+        keys = ["missing", "id", "copy"]
+        docs = docs.withColumn("copy", F.row_number().over(Window.partitionBy("missing", "id").orderBy("text")))
+    types = {"missing": "boolean", "id": "long", "copy": "int"}
+    key_types = ", ".join(f"{k} {types[k]}" for k in keys)
     place = F.struct(*keys, "start")
     runs = docs.select(*keys, "text").mapInArrow(
         _list_runs(keys, length), f"{key_types}, anchor long, content long, start int, n int, before int"
@@ -184,7 +186,8 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH, crowd: int = CRO
     groups = firsts.groupBy("anchor").agg(F.count("*").alias("size")).where("size > 1")
     contested = firsts.join(groups, "anchor").select("anchor", "size", "first.*")
     lists = contested.groupBy(*keys).agg(F.collect_list(F.struct("start", "n", "before", "anchor", "size")).alias("runs"))
-    texts = docs.select(*keys, "doc_id", "text")
+    # Both joins below take the same columns of the texts, so that these are shuffled once.
+    texts = docs.select(*keys, "text")
     cut = texts.join(lists, keys).select(*keys, "runs", _strings(F.col("text"), F.col("runs"), length).alias("strings"))
     cut = cut.select(*keys, F.explode(F.arrays_zip("runs", "strings")).alias("r")).select(*keys, "r.runs.*", F.col("r.strings").alias("bytes"))
     in_order = cut.where(F.col("size") <= crowd).drop("size").repartition("anchor").sortWithinPartitions("anchor", *keys, "start")
@@ -201,7 +204,8 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH, crowd: int = CRO
     crowded = single.join(earliest, "string").where(place > F.col("first"))
     crowded = crowded.select(*keys, F.struct("start", (F.col("start") + length).alias("end")).alias("span"))
     spans = copies.unionByName(shared).unionByName(crowded).groupBy(*keys).agg(F.collect_list("span").alias("spans"))
-    result = texts.join(spans, keys, "left").select("doc_id", "text", _without(F.col("text"), F.col("spans")).alias("r"))
+    doc_id = F.when(~F.col("missing"), F.col("id")) if "missing" in keys else F.col("id")
+    result = texts.join(spans, keys, "left").select(doc_id.alias("doc_id"), "text", _without(F.col("text"), F.col("spans")).alias("r"))
     return result.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "r.*")
 
 
