@@ -64,6 +64,8 @@ class Codec:
                 self.bytes_of.append(piece.encode())
                 self.ids[piece] = i
                 self.scores[piece] = -round(1000 * math.log(10 - vocabulary.get_score(i)))
+        self.packed = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
+        self.packed_bytes = [np.int32(i).tobytes() for i in self.byte_ids]
         self.byte_score = -round(2000 * math.log(10 + len(self.bytes_of)))
         self.longest = max(map(len, self.ids), default=1)
         for piece in self.ids:
@@ -79,34 +81,33 @@ class Codec:
         """Best totals from ``start`` to each later place, by pieces that begin before ``end``; and their last pieces' begins."""
         size = min(len(text), end + self.longest - 1) - start
         total, begin = [0] + [_NEVER] * size, [0] * (size + 1)
-        scores = self.scores
+        score_of, text = self.scores.get, text[start : start + size]
         for i in range(end - start):
             here = total[i]
             if here == _NEVER:
                 continue
-            alone = True
-            for j in range(i + 1, min(i + self.longest, size) + 1):
-                score = scores.get(text[start + i : start + j])
-                if score is None:
+            j = i + 1
+            score = score_of(text[i])
+            if score is None or score == _NEVER:
+                fallback = here + self.byte_score * len(text[i].encode())
+                if fallback > total[j]:
+                    total[j], begin[j] = fallback, i
+            while score is not None:
+                if here + score > total[j]:
+                    total[j], begin[j] = here + score, i
+                if j == size:
                     break
-                if score != _NEVER:
-                    alone = alone and j > i + 1
-                    if here + score > total[j]:
-                        total[j], begin[j] = here + score, i
-            if alone:
-                score = here + self.byte_score * len(text[start + i].encode())
-                if score > total[i + 1]:
-                    total[i + 1], begin[i + 1] = score, i
+                j += 1
+                score = score_of(text[i:j])
         return total, begin
 
     def _pieces(self, text: str, start: int, begin: list[int], end: int) -> bytes:
         found, size = [], end - start
         while size:
             piece = text[start + begin[size] : start + size]
-            one = self.ids.get(piece)
-            found.append([one] if one is not None else [self.byte_ids[b] for b in piece.encode()])
+            found.append(self.packed.get(piece) or b"".join([self.packed_bytes[b] for b in piece.encode()]))
             size = begin[size]
-        return np.array([i for ids in reversed(found) for i in ids], np.int32).tobytes()
+        return b"".join(reversed(found))
 
     def _segment(self, segment: str) -> tuple[bytes, int]:
         """Packed ids and total score of a segment."""
