@@ -15,6 +15,11 @@ from firstweek import profiles
 MONEY = "decimal(18,2)"
 
 
+def utc_date(timestamp: Column) -> Column:
+    """The timestamp's calendar date in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86_400).cast("int"))
+
+
 def as_date(value: dt.date | str) -> dt.date:
     """Accept a date or an ISO ``YYYY-MM-DD`` string."""
     if isinstance(value, dt.datetime):

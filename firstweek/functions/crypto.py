@@ -5,13 +5,13 @@ Spark's ``aes_decrypt`` in ECB mode expects PKCS padding, so one extra block hol
 (the encryption of empty input under the same key) is appended before decrypting. The result is
 decoded as UTF-8 and stripped of surrounding white space. Everything runs as built-in expressions.
 
-The key travels as a literal in the query plan and never appears in results. Sessions that print or
-log plans should set ``spark.sql.redaction.string.regex`` so that plan text hides it.
+The key is a value of a one-row table that the expressions look up, not a literal, so it appears neither
+in results nor in the text of plans and logs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WHITESPACE_EDGES = r"^\s+|\s+$"
@@ -21,7 +21,7 @@ def _key_column(key: bytes | str) -> Column:
     raw = key.encode("utf-8") if isinstance(key, str) else bytes(key)
     if len(raw) not in (16, 24, 32):
         raise ValueError("AES keys are 16, 24 or 32 bytes")
-    return F.unhex(F.lit(raw.hex()))
+    return SparkSession.active().createDataFrame([(bytearray(raw),)], "key binary").scalar()
 
 
 def decrypt_bytes(value: Column, key: bytes | str) -> Column:

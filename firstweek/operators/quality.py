@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstweek import profiles
+from firstweek.functions.columns import utc_date
 from firstweek.operators.prepare import CODE_KEYS, RENAMES, bounded_broadcast, LOOKUP_BROADCAST_MAX_ROWS
 from firstweek.schemas import TRANSACTIONS
 
@@ -106,7 +107,7 @@ def duplicate_transactions(txns: DataFrame) -> DataFrame:
 
 def late_arrivals(txns: DataFrame) -> DataFrame:
     """Per load day, postings dated more than one day before it: count, earliest date, largest delay."""
-    load_day = F.to_date("load_ts")
+    load_day = utc_date(F.col("load_ts"))
     delay = F.datediff(load_day, F.col("transaction_date"))
     late = txns.select(load_day.alias("load_day"), "transaction_date", delay.alias("delay")).where(
         F.col("transaction_date").isNotNull() & (F.col("delay") > profiles.REPORTING_LAG_DAYS)

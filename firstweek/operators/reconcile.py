@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,8 +54,10 @@ def profile_disagreements(history: DataFrame, daily: DataFrame, run_date) -> Dat
 def qa_extract_reconcile(extract: DataFrame, txns: DataFrame, accounts: DataFrame, lookup: DataFrame) -> DataFrame:
     """Check each QA extract row against the postings, account records and lookup it describes.
 
-    Per extract row ``a``: its parsed key fields; ``parsed`` (every key field parses);
-    ``matching_postings`` = postings equal on account, date, amount, the three codes, MCC and indicator;
+    Per extract row ``a``: its parsed key fields; ``parsed`` (no key field holds text that can't be read,
+    and account, date, amount and transaction code are there); ``matching_postings`` = postings equal on
+    account, date, amount, the three codes, MCC and indicator, 0 for rows that don't parse. Empty and
+    missing values are the same;
     ``account_rows`` = account records of the account; ``date_open_agrees`` / ``limit_agrees`` = some
     record has the extract's opening date / credit limit (null when the extract has none);
     ``tran_group`` classes of its codes (null-safe, sorted) and ``qualifies``.
@@ -62,6 +66,8 @@ def qa_extract_reconcile(extract: DataFrame, txns: DataFrame, accounts: DataFram
     def num(c, t):
         return F.expr(f"try_cast(trim({c}) AS {t})")
 
+    texts = [c for c in extract.columns if c != "a"]
+    extract = extract.select("a", *[F.when(F.trim(c) != "", F.col(c)).alias(c) for c in texts])
     parsed = extract.select(
         "a",
         num("account_id", "bigint").alias("account_id"),
@@ -74,6 +80,7 @@ def qa_extract_reconcile(extract: DataFrame, txns: DataFrame, accounts: DataFram
         num("tran_terms_bal", "int").alias("tran_terms_bal"),
         num("merchant_category_code", "int").alias("merchant_category_code"),
         F.col("debit_credit_indicator"),
+        *[F.col(c).isNotNull().alias(f"has_{c}") for c in texts],
     )
     keys = [
         "account_id",
@@ -85,10 +92,15 @@ def qa_extract_reconcile(extract: DataFrame, txns: DataFrame, accounts: DataFram
         "merchant_category_code",
         "debit_credit_indicator",
     ]
-    postings = prepare.standardize(txns).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    required = ("account_id", "transaction_date", "transaction_amount", "tran_code")
+    readable = reduce(and_, [F.col(k).isNotNull() if k in required else F.col(k).isNotNull() | ~F.col(f"has_{k}") for k in keys])
+    parsed = parsed.withColumn("parsed", readable)
+    postings = prepare.standardize(txns)
+    no_indicator = F.trim("debit_credit_indicator") == ""
+    postings = postings.withColumn("debit_credit_indicator", F.when(~no_indicator, F.col("debit_credit_indicator"))).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     e = parsed.alias("e")
     p = postings.alias("p")
-    matched = e.join(p, [F.col(f"e.{k}").eqNullSafe(F.col(f"p.{k}")) for k in keys], "left").groupBy("e.a").agg(
+    matched = e.where("parsed").join(p, [F.col(f"e.{k}").eqNullSafe(F.col(f"p.{k}")) for k in keys], "left").groupBy("e.a").agg(
         F.coalesce(F.sum("p.n"), F.lit(0)).cast("bigint").alias("matching_postings")
     )
     acct = parsed.select("a", "account_id", "date_open", "original_credit_limit").alias("x").join(
@@ -104,11 +116,7 @@ def qa_extract_reconcile(extract: DataFrame, txns: DataFrame, accounts: DataFram
     classes = prepare.classify(parsed.select("a", *prepare.CODE_KEYS), lookup, keep=["a"]).groupBy("a").agg(
         F.array_sort(F.collect_set("tran_group")).alias("tran_groups")
     )
-    required = [F.col(c).isNotNull() for c in ("account_id", "transaction_date", "transaction_amount", "tran_code")]
-    ok = required[0]
-    for cond in required[1:]:
-        ok = ok & cond
-    base = parsed.select("a", "account_id", "transaction_date", "transaction_amount", ok.alias("parsed"))
+    base = parsed.select("a", "account_id", "transaction_date", "transaction_amount", "parsed")
     out = base.join(matched, "a", "left").join(acct_checks, "a", "left").join(classes, "a", "left")
     qualifies = F.exists("tran_groups", lambda g: g.isin(list(profiles.QUALIFYING_GROUPS)))
     return out.select(
@@ -117,7 +125,7 @@ def qa_extract_reconcile(extract: DataFrame, txns: DataFrame, accounts: DataFram
         "transaction_date",
         "transaction_amount",
         "parsed",
-        "matching_postings",
+        F.coalesce("matching_postings", F.lit(0)).alias("matching_postings"),
         "account_rows",
         "date_open_agrees",
         "limit_agrees",

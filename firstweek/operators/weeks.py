@@ -137,13 +137,13 @@ def history_week_totals(days: DataFrame) -> DataFrame:
     )
 
 
-def history_features_from_days(days: DataFrame) -> DataFrame:
+def history_features_from_days(days: DataFrame, credit_sign: int = profiles.HISTORY.credit_sign) -> DataFrame:
     totals = history_week_totals(days).select(
         "*",
         F.date_add("first_date", profiles.WEEK_DAYS).alias("seventh_tran_date"),
         F.coalesce(F.datediff("anchor", "opened"), F.lit(0)).alias("days_to_ftran"),
     )
-    return features(totals, profiles.HISTORY.credit_sign)
+    return features(totals, credit_sign)
 
 
 def account_anchors_from_days(days: DataFrame) -> DataFrame:

@@ -59,8 +59,11 @@ def replace_dates(spark: SparkSession, rows: DataFrame, table: str, dates: list[
             .partitionBy(PARTITION)
             .parquet(table)
         )
+    emptied = set(dates) - present
+    if emptied:  # only dates that hold rows need clearing
+        emptied &= set(existing_dates(spark, table))
     empty = spark.createDataFrame([], schemas.FEATURES).select(*_value_columns())
-    for day in sorted(set(dates) - present):
+    for day in sorted(emptied):
         empty.write.mode("overwrite").parquet(_partition_path(table, day))
 
 
@@ -106,20 +109,33 @@ def backfill(spark: SparkSession, history_rows: DataFrame, table: str, cutover)
     staged = stage(spark, rows)
     dates = {r[PARTITION] for r in staged.select(PARTITION).distinct().collect()}
     dates |= set(existing_dates(spark, table, up_to=k))
-    replace_dates(spark, staged, table, sorted(dates))
+    # Recorded first: if the job dies while replacing, daily runs still leave the backfill's dates alone.
     write_cutover(spark, table, k)
+    replace_dates(spark, staged, table, sorted(dates))
     return staged
 
 
+def replace_all(spark: SparkSession, rows: DataFrame, table: str) -> None:
+    """Make the table hold exactly ``rows``; dates that it had and ``rows`` has not become empty."""
+    staged = stage(spark, rows.select(*schemas.FEATURE_COLUMNS))
+    dates = {r[PARTITION] for r in staged.select(PARTITION).distinct().collect()}
+    replace_dates(spark, staged, table, sorted(dates | set(existing_dates(spark, table))))
+
+
+def check_day(cutover: dt.date | None, run_date) -> dt.date:
+    """The end date that a daily run loads; refused if it is on or before the backfill's ``cutover``."""
+    end = as_date(run_date) - dt.timedelta(days=profiles.REPORTING_LAG_DAYS)
+    if cutover is not None and end <= as_date(cutover):
+        raise CutoverError(f"end date {end} is on or before the backfill cutover {cutover}")
+    return end
+
+
 def load_day(spark: SparkSession, daily_rows: DataFrame, table: str, run_date) -> DataFrame:
     """Replace the partition seventh_tran_date = run_date - 1 with one daily run's rows.
 
     Refused (nothing changes) when that date is on or before the table's cutover.
     """
-    end = as_date(run_date) - dt.timedelta(days=profiles.REPORTING_LAG_DAYS)
-    cutover = read_cutover(spark, table)
-    if cutover is not None and end <= cutover:
-        raise CutoverError(f"end date {end} is on or before the backfill cutover {cutover}")
+    end = check_day(read_cutover(spark, table), run_date)
     rows = daily_rows.where(F.col(PARTITION) == F.lit(end)).select(*schemas.FEATURE_COLUMNS)
     staged = stage(spark, rows)
     replace_dates(spark, staged, table, [end])

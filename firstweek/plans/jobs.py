@@ -44,10 +44,16 @@ def qualifying_days(
     return weeks.posting_days(prepare.qualifying(classified))
 
 
-def history_account_days(txns: DataFrame, accounts: DataFrame, lookup: DataFrame, cap: int | None = None) -> DataFrame:
+def history_account_days(
+    txns: DataFrame,
+    accounts: DataFrame,
+    lookup: DataFrame,
+    cap: int | None = None,
+    profile: profiles.Profile = profiles.HISTORY,
+) -> DataFrame:
     std = prepare.limit_accounts(prepare.standardize(txns), cap)
     std = std.where(F.col("transaction_date").isNotNull())
-    days = qualifying_days(std, lookup, profiles.HISTORY)
+    days = qualifying_days(std, lookup, profile)
     return weeks.account_days(days, accounts)
 
 
@@ -56,14 +62,17 @@ def history_features(
     accounts: DataFrame,
     lookup: DataFrame,
     cap: int | None = None,
+    profile: profiles.Profile = profiles.HISTORY,
 ) -> DataFrame:
     """First-week features for every account with qualifying postings over all history.
 
     All postings count, copies included; repeated account or lookup rows multiply postings. The anchor
     moves to the first use in the opening period; the week is every qualifying posting up to anchor + 6.
-    ``cap`` keeps only postings of accounts with ``account_id < cap``.
+    ``cap`` keeps only postings of accounts with ``account_id < cap``. ``profile`` says how credits count
+    and which copies are removed; give both jobs the same ``credit_sign`` if their rows share a table.
     """
-    return weeks.history_features_from_days(history_account_days(txns, accounts, lookup, cap))
+    days = history_account_days(txns, accounts, lookup, cap, profile)
+    return weeks.history_features_from_days(days, profile.credit_sign)
 
 
 def daily_account_days(
@@ -73,14 +82,15 @@ def daily_account_days(
     start: dt.date,
     end: dt.date,
     cap: int | None = None,
+    profile: profiles.Profile = profiles.DAILY,
 ) -> DataFrame:
     """Deduplicated account-day totals of qualifying postings dated start..end (daily rules)."""
     std = prepare.standardize(prepare.limit_accounts(prepare.between_dates(txns, start, end), cap))
-    days = qualifying_days(std, lookup, profiles.DAILY)
+    days = qualifying_days(std, lookup, profile)
     return weeks.account_days(days, accounts, distinct_accounts=True)
 
 
-def daily_from_days(days: DataFrame, end: dt.date) -> DataFrame:
+def daily_from_days(days: DataFrame, end: dt.date, credit_sign: int = profiles.DAILY.credit_sign) -> DataFrame:
     """Daily features for end date ``end`` from the lookback's account-day rows."""
     per_account = days.groupBy("account_id").agg(
         F.min("transaction_date").alias("first_date"),
@@ -97,7 +107,7 @@ def daily_from_days(days: DataFrame, end: dt.date) -> DataFrame:
         F.lit(end).alias("seventh_tran_date"),
         F.coalesce(F.datediff("first_date", "opened"), F.lit(0)).alias("days_to_ftran"),
     )
-    return weeks.features(totals, profiles.DAILY.credit_sign)
+    return weeks.features(totals, credit_sign)
 
 
 def daily_features(
@@ -106,6 +116,7 @@ def daily_features(
     lookup: DataFrame,
     run_date: dt.date | str | None = None,
     cap: int | None = None,
+    profile: profiles.Profile = profiles.DAILY,
 ) -> DataFrame:
     """Features for new accounts whose first qualifying week ended the day before ``run_date``.
 
@@ -115,7 +126,8 @@ def daily_features(
     """
     run = as_date(run_date) if run_date is not None else dt.date.today()
     start, end = prepare.lookback_bounds(run)
-    return daily_from_days(daily_account_days(txns, accounts, lookup, start, end, cap), end)
+    days = daily_account_days(txns, accounts, lookup, start, end, cap, profile)
+    return daily_from_days(days, end, profile.credit_sign)
 
 
 def daily_cohort(txns: DataFrame, accounts: DataFrame, lookup: DataFrame, run_date) -> DataFrame:

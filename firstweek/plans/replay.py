@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstweek import profiles
-from firstweek.functions.columns import as_date, in_opening_period
+from firstweek.functions.columns import as_date, in_opening_period, utc_date
 from firstweek.operators import prepare, weeks
 from firstweek.plans import jobs
 
@@ -95,7 +95,7 @@ def visible_from(load_ts: str = "load_ts", run_time: dt.time = dt.time(6, 0)):
     """First run date whose run (at ``run_time``) sees a row: the day after the date of load_ts - run_time."""
     seconds = run_time.hour * 3600 + run_time.minute * 60 + run_time.second
     shifted = F.col(load_ts) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds))
-    return F.date_add(F.to_date(shifted), 1)
+    return F.date_add(utc_date(shifted), 1)
 
 
 def _visible_days(
@@ -205,10 +205,11 @@ def replay_daily_as_loaded(
 
 
 def late_row_dates(txns: DataFrame, load_cutoff: dt.datetime, last_closed_end: dt.date) -> DataFrame:
-    """Distinct posting dates of rows loaded after ``load_cutoff`` and dated on or before the last closed end."""
+    """Distinct posting dates of rows loaded after ``load_cutoff`` (UTC) and dated on or before the last closed end."""
+    cutoff = (load_cutoff - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
     return (
         txns.where(
-            (F.col("load_ts") > F.lit(load_cutoff))
+            (F.unix_micros("load_ts") > F.lit(cutoff))
             & F.col("transaction_date").isNotNull()
             & (F.col("transaction_date") <= F.lit(last_closed_end))
         )

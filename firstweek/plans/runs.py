@@ -66,6 +66,21 @@ def run_daily_features(spark: SparkSession, tables_dir: str, run_date=RUN_DATE,
     return jobs.daily_features(*tables.read_inputs(spark, tables_dir), run_date=run_date, cap=cap)
 
 
+def load_history_features(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """The backfill job with its write: the feature table then holds exactly the history rows, which are returned."""
+    target = table or scratch_folder(spark, "features")
+    feature_table.replace_all(spark, run_history_features(spark, tables_dir), target)
+    return feature_table.read_features(spark, target)
+
+
+def load_daily_features(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, table: str | None = None) -> DataFrame:
+    """The daily job with its write: the run's date of the feature table is replaced; returns its rows."""
+    target = table or scratch_folder(spark, "features")
+    feature_table.load_day(spark, run_daily_features(spark, tables_dir, run_date=run_date), target, run_date)
+    end = run_date - dt.timedelta(days=profiles.REPORTING_LAG_DAYS)
+    return feature_table.read_features(spark, target).where(F.col("seventh_tran_date") == F.lit(end))
+
+
 def run_daily_cohort(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
     """Which accounts the daily job emits for ``run_date``, with their first qualifying date."""
     return jobs.daily_cohort(*tables.read_inputs(spark, tables_dir), run_date)
@@ -92,7 +107,11 @@ def run_attach_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_dedupe_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily job's removal of repeated postings after attaching accounts."""
-    return prepare.dedupe_transactions(run_attach_accounts(spark, tables_dir))
+    txns, accounts, _ = tables.read_inputs(spark, tables_dir)
+    # Distinct postings joined to distinct account records are the distinct joined rows. Removing copies
+    # first spreads an account with very many postings over all tasks, and the join after it can be split.
+    postings = prepare.dedupe_transactions(prepare.standardize(txns))
+    return prepare.attach_accounts(postings, prepare.account_attributes(accounts, distinct=True))
 
 
 def run_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,14 +136,14 @@ def run_account_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_first_week_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Qualifying postings dated up to anchor + 6, with the anchor.
 
-    The per-account anchors are one small row per account; joining them to postings is a shuffle join
-    that adaptive execution turns into a broadcast when the anchors are small, and whose skewed
-    partitions (an account with very many postings) it splits otherwise.
+    Anchors are first joined to the account records, both small, so postings are joined once. Adaptive
+    execution can then split the partition of an account with very many postings.
     """
     txns, accounts, lookup = tables.read_inputs(spark, tables_dir)
-    rows = prepare.qualifying_postings(txns, accounts, lookup)
+    rows = prepare.qualifying(prepare.classify(prepare.standardize(txns), lookup))
     anchors = weeks.account_anchors_from_days(jobs.history_account_days(txns, accounts, lookup))
-    joined = rows.join(anchors.select("account_id", "anchor"), "account_id")
+    per_account = anchors.select("account_id", "anchor").join(prepare.account_attributes(accounts), "account_id", "left")
+    joined = rows.join(per_account, "account_id")
     kept = joined.where(F.col("transaction_date") <= F.date_add("anchor", profiles.WEEK_DAYS))
     return kept.select(*prepare.CLASSIFIED_COLUMNS, "anchor")
 
@@ -277,7 +296,9 @@ def run_load_daily_partition(
 ) -> DataFrame:
     """Backfill at ``cutover`` if the table is new, then one daily run; returns that run's rows."""
     target = table or scratch_folder(spark, "features")
-    if feature_table.read_cutover(spark, target) is None:
+    recorded = feature_table.read_cutover(spark, target)
+    feature_table.check_day(recorded or cutover, run_date)
+    if recorded is None:
         feature_table.backfill(spark, run_history_features(spark, tables_dir), target, cutover)
     end = run_date - dt.timedelta(days=profiles.REPORTING_LAG_DAYS)
     feature_table.load_day(spark, run_daily_features(spark, tables_dir, run_date=run_date), target, run_date)

@@ -41,15 +41,12 @@ class Profile:
     credit_sign: +1 adds purchase credits to debits (history), -1 subtracts them (daily).
     dedupe_transactions: remove whole-row copies of postings after attaching accounts.
     dedupe_lookup: remove whole-row copies of lookup rows before classifying.
-    anchor_in_opening_period: move the week's anchor to the first use aged 0..90 (history);
-        otherwise the anchor stays on the first qualifying date (daily).
     """
 
     name: str
     credit_sign: int
     dedupe_transactions: bool
     dedupe_lookup: bool
-    anchor_in_opening_period: bool
 
 
 HISTORY = Profile(
@@ -57,7 +54,6 @@ HISTORY = Profile(
     credit_sign=1,
     dedupe_transactions=False,
     dedupe_lookup=False,
-    anchor_in_opening_period=True,
 )
 
 DAILY = Profile(
@@ -65,5 +61,4 @@ DAILY = Profile(
     credit_sign=-1,
     dedupe_transactions=True,
     dedupe_lookup=True,
-    anchor_in_opening_period=False,
 )

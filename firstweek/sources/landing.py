@@ -2,7 +2,8 @@
 
 Structured Streaming's file source records every file it has taken in its checkpoint, and the file
 sink commits each batch to its ``_spark_metadata`` log, so a file seen again is skipped and a failed
-batch leaves nothing visible. Running the load again only takes new files.
+batch leaves nothing visible. Running the load again only takes new files, whatever their modification
+times: a file that was held back or copied with its old time is loaded like any other.
 """
 
 from __future__ import annotations
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firstweek import schemas
 
+#: The file source forgets no file it has taken, so files may be of any age when they arrive.
+ANY_AGE = "36500d"
+
 
 def land_files(
     spark: SparkSession,
@@ -20,7 +24,7 @@ def land_files(
     max_files_per_batch: int | None = None,
 ) -> None:
     """Load every not-yet-loaded parquet file under ``source_dir`` into ``table`` (partitioned by date)."""
-    reader = spark.readStream.schema(schemas.TRANSACTIONS).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schemas.TRANSACTIONS).option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
     stream = reader.parquet(source_dir)

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from firstweek import profiles, schemas
 from firstweek.functions.columns import as_date
 from firstweek.plans import feature_table, replay
+from firstweek.sources.landing import ANY_AGE
 
 BATCH = "batch_id"
 
@@ -97,13 +98,14 @@ def stream_daily(
 ):
     """Start (and with ``available_now`` run to completion) the incremental daily feature stream.
 
-    Files under ``source_dir`` are taken oldest first, ``max_files_per_batch`` at a time. After the
+    Files under ``source_dir`` are taken once each, whatever their age, oldest first, ``max_files_per_batch`` at a time. After the
     stream has taken every file the feature table equals the replay of run dates first_end + 1 ..
     closed_end + 1 over all postings.
     """
     source = (
         spark.readStream.schema(schemas.TRANSACTIONS)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", ANY_AGE)
         .option("maxFilesPerTrigger", str(max_files_per_batch))
         .parquet(source_dir)
     )
