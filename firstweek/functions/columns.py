@@ -52,11 +52,6 @@ def in_opening_period(txn_date: Column, date_open: Column, days: int = profiles.
     return F.datediff(txn_date, date_open).between(0, days)
 
 
-def sum_or_zero(value: Column) -> Column:
-    """Decimal sum that skips nulls and gives 0 over no values."""
-    return F.coalesce(F.sum(value), F.lit(0)).cast(MONEY)
-
-
 def count_where(cond: Column) -> Column:
     """Rows where ``cond`` holds, as bigint (null counts as false)."""
     return F.count(F.when(cond, F.lit(1))).cast("bigint")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firstweek import profiles
 from firstweek.functions.columns import as_date, parse_date_text
 from firstweek.operators import prepare, weeks
-from firstweek.schemas import FEATURE_VALUE_COLUMNS
+from firstweek.schemas import FEATURE_COLUMNS, FEATURE_VALUE_COLUMNS
 
 
 def preopen_activity_accounts(history_days: DataFrame) -> DataFrame:
@@ -51,11 +51,83 @@ def profile_disagreements(history: DataFrame, daily: DataFrame, run_date) -> Dat
     return out.where(~(F.col("in_history") & F.col("in_daily")) | (F.size("differing") > 0))
 
 
+EXTRACT_KEYS = [
+    "account_id",
+    "transaction_date",
+    "transaction_amount",
+    "tran_code",
+    "tran_cat_code",
+    "tran_terms_bal",
+    "merchant_category_code",
+    "debit_credit_indicator",
+]
+
+
+def parse_extract(extract: DataFrame) -> DataFrame:
+    """Extract text as typed values: ``a``, the posting's fields, its account record's two and ``parsed``.
+
+    Empty text is a missing value, as null is. ``parsed`` tells whether the account is there and no field of
+    the posting holds text that can't be read; missing values are fine, as postings have them too. An opening
+    date or credit limit that can't be read counts as missing.
+    """
+
+    def num(c, t):
+        return F.expr(f"try_cast(trim({c}) AS {t})")
+
+    texts = [c for c in extract.columns if c != "a"]
+    filled = extract.select("a", *[F.when(F.trim(c) != "", F.col(c)).alias(c) for c in texts])
+    values = {
+        "account_id": num("account_id", "bigint"),
+        "transaction_date": parse_date_text(F.col("transaction_date")),
+        "transaction_amount": num("transaction_amount", "decimal(18,2)"),
+        "date_open": parse_date_text(F.col("date_open")),
+        "original_credit_limit": num("original_credit_limit", "decimal(18,2)"),
+        **{c: num(c, "int") for c in ("tran_code", "tran_cat_code", "tran_terms_bal", "merchant_category_code")},
+        "debit_credit_indicator": F.col("debit_credit_indicator"),
+    }
+    readable = reduce(and_, [values[k].isNotNull() | F.col(k).isNull() for k in EXTRACT_KEYS])
+    return filled.select(
+        "a", *[v.alias(k) for k, v in values.items()], (readable & values["account_id"].isNotNull()).alias("parsed")
+    )
+
+
+def extract_features(extract: DataFrame, lookup: DataFrame) -> DataFrame:
+    """History features of an extract whose rows are postings with their account record; only parsed rows count."""
+    rows = prepare.classify(parse_extract(extract).where("parsed"), lookup)
+    return weeks.history_features_from_days(weeks.attached_account_days(prepare.qualifying(rows)))
+
+
+def qa_feature_check(extract: DataFrame, history: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Where history features computed from an extract differ from ``history``, those of the full tables.
+
+    One row per account with parsed extract rows and features on either side. The feature columns hold the
+    extract's values; ``differing`` names those that differ, sorted, and is empty unless both sides have the
+    account.
+    """
+    held = parse_extract(extract).where("parsed").select("account_id").distinct()
+    x, h = extract_features(extract, lookup).alias("x"), history.alias("h")
+    joined = (
+        held.alias("e")
+        .join(x, F.col("e.account_id") == F.col("x.account_id"), "left")
+        .join(h, F.col("e.account_id") == F.col("h.account_id"), "left")
+    )
+    in_extract, in_warehouse = F.col("x.account_id").isNotNull(), F.col("h.account_id").isNotNull()
+    columns = FEATURE_COLUMNS[1:]
+    unequal = [F.when(~F.col(f"x.{c}").eqNullSafe(F.col(f"h.{c}")), F.lit(c)) for c in sorted(columns)]
+    differing = F.when(in_extract & in_warehouse, F.array_compact(F.array(*unequal))).otherwise(F.array().cast("array<string>"))
+    return joined.where(in_extract | in_warehouse).select(
+        "e.account_id",
+        in_extract.alias("in_extract"),
+        in_warehouse.alias("in_warehouse"),
+        *[F.col(f"x.{c}") for c in columns],
+        differing.alias("differing"),
+    )
+
+
 def qa_extract_reconcile(extract: DataFrame, txns: DataFrame, accounts: DataFrame, lookup: DataFrame) -> DataFrame:
     """Check each QA extract row against the postings, account records and lookup it describes.
 
-    Per extract row ``a``: its parsed key fields; ``parsed`` (no key field holds text that can't be read,
-    and account, date, amount and transaction code are there); ``matching_postings`` = postings equal on
+    Per extract row ``a``: its parsed key fields; ``parsed`` (see ``parse_extract``); ``matching_postings`` = postings equal on
     account, date, amount, the three codes, MCC and indicator, 0 for rows that don't parse. Empty and
     missing values are the same;
     ``account_rows`` = account records of the account; ``date_open_agrees`` / ``limit_agrees`` = some
@@ -63,38 +135,8 @@ def qa_extract_reconcile(extract: DataFrame, txns: DataFrame, accounts: DataFram
     ``tran_group`` classes of its codes (null-safe, sorted) and ``qualifies``.
     Postings are pre-aggregated by those eight fields before the join, so no key is shuffled whole.
     """
-    def num(c, t):
-        return F.expr(f"try_cast(trim({c}) AS {t})")
-
-    texts = [c for c in extract.columns if c != "a"]
-    extract = extract.select("a", *[F.when(F.trim(c) != "", F.col(c)).alias(c) for c in texts])
-    parsed = extract.select(
-        "a",
-        num("account_id", "bigint").alias("account_id"),
-        parse_date_text(F.col("transaction_date")).alias("transaction_date"),
-        num("transaction_amount", "decimal(18,2)").alias("transaction_amount"),
-        parse_date_text(F.col("date_open")).alias("date_open"),
-        num("original_credit_limit", "decimal(18,2)").alias("original_credit_limit"),
-        num("tran_code", "int").alias("tran_code"),
-        num("tran_cat_code", "int").alias("tran_cat_code"),
-        num("tran_terms_bal", "int").alias("tran_terms_bal"),
-        num("merchant_category_code", "int").alias("merchant_category_code"),
-        F.col("debit_credit_indicator"),
-        *[F.col(c).isNotNull().alias(f"has_{c}") for c in texts],
-    )
-    keys = [
-        "account_id",
-        "transaction_date",
-        "transaction_amount",
-        "tran_code",
-        "tran_cat_code",
-        "tran_terms_bal",
-        "merchant_category_code",
-        "debit_credit_indicator",
-    ]
-    required = ("account_id", "transaction_date", "transaction_amount", "tran_code")
-    readable = reduce(and_, [F.col(k).isNotNull() if k in required else F.col(k).isNotNull() | ~F.col(f"has_{k}") for k in keys])
-    parsed = parsed.withColumn("parsed", readable)
+    keys = EXTRACT_KEYS
+    parsed = parse_extract(extract)
     postings = prepare.standardize(txns)
     no_indicator = F.trim("debit_credit_indicator") == ""
     postings = postings.withColumn("debit_credit_indicator", F.when(~no_indicator, F.col("debit_credit_indicator"))).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))

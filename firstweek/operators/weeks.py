@@ -61,6 +61,23 @@ def posting_days(qualifying_postings: DataFrame) -> DataFrame:
     )
 
 
+def _record_exprs() -> list:
+    """What a day keeps of the account records joined to it."""
+    txn_date, date_open = F.col("transaction_date"), F.col("date_open")
+    return [
+        F.min(F.when(in_opening_period(txn_date, date_open), date_open)).alias("opened"),
+        F.max(F.datediff(txn_date, date_open) <= profiles.OPENING_PERIOD_DAYS).alias("young"),
+        F.max("original_credit_limit").alias("limit_max"),
+    ]
+
+
+def attached_account_days(qualifying_rows: DataFrame) -> DataFrame:
+    """One row per account and day, as ``account_days`` makes them, from postings that carry their own account record."""
+    return qualifying_rows.groupBy("account_id", "transaction_date").agg(
+        *[e.alias(n) for n, e in _total_exprs().items()], *_record_exprs()
+    )
+
+
 def account_days(days: DataFrame, accounts: DataFrame, distinct_accounts: bool = False) -> DataFrame:
     """Attach account records to posting days and fold them back to one row per account and day.
 
@@ -71,16 +88,11 @@ def account_days(days: DataFrame, accounts: DataFrame, distinct_accounts: bool =
     """
     attrs = account_attributes(accounts, distinct=distinct_accounts)
     joined = days.join(attrs, "account_id", "left")
-    txn_date = F.col("transaction_date")
-    date_open = F.col("date_open")
-    opening = in_opening_period(txn_date, date_open)
     sums = [F.sum(c).alias(c) for c in TOTAL_COLUMNS]
     return joined.groupBy("account_id", "transaction_date").agg(
         *sums,
-        F.min(F.when(opening, date_open)).alias("opened"),
-        F.max(F.datediff(txn_date, date_open) <= profiles.OPENING_PERIOD_DAYS).alias("young"),
-        F.max("original_credit_limit").alias("limit_max"),
-        F.sum(F.when(txn_date < date_open, F.col("posting_rows")).otherwise(F.lit(0))).alias("preopen_rows"),
+        *_record_exprs(),
+        F.sum(F.when(F.col("transaction_date") < F.col("date_open"), F.col("posting_rows")).otherwise(F.lit(0))).alias("preopen_rows"),
     )
 
 
@@ -107,11 +119,12 @@ def features(totals: DataFrame, credit_sign: int) -> DataFrame:
     )
 
 
-def with_history_anchors(days: DataFrame) -> DataFrame:
+def with_history_anchors(days: DataFrame, in_opening_period: bool = True) -> DataFrame:
     """Add first_date, anchor and opened (per account) to account-day rows, history rules.
 
     first_date = earliest qualifying day; anchor = earliest day inside the opening period, else
-    first_date; opened = earliest date_open inside the opening period (null if none).
+    first_date; opened = earliest date_open inside the opening period (null if none). Without
+    ``in_opening_period`` the anchor is always first_date.
     """
     acct = Window.partitionBy("account_id")
     first_date = F.min("transaction_date").over(acct)
@@ -119,14 +132,14 @@ def with_history_anchors(days: DataFrame) -> DataFrame:
     return days.select(
         "*",
         first_date.alias("first_date"),
-        F.coalesce(first_open_day, first_date).alias("anchor"),
+        (F.coalesce(first_open_day, first_date) if in_opening_period else first_date).alias("anchor"),
         F.min("opened").over(acct).alias("account_opened"),
     )
 
 
-def history_week_totals(days: DataFrame) -> DataFrame:
+def history_week_totals(days: DataFrame, in_opening_period: bool = True) -> DataFrame:
     """Per account (history rules): anchors and totals over days up to anchor + 6, no lower bound."""
-    anchored = with_history_anchors(days)
+    anchored = with_history_anchors(days, in_opening_period)
     week = anchored.where(F.col("transaction_date") <= F.date_add("anchor", profiles.WEEK_DAYS))
     return week.groupBy("account_id").agg(
         F.min("first_date").alias("first_date"),
@@ -137,13 +150,13 @@ def history_week_totals(days: DataFrame) -> DataFrame:
     )
 
 
-def history_features_from_days(days: DataFrame, credit_sign: int = profiles.HISTORY.credit_sign) -> DataFrame:
-    totals = history_week_totals(days).select(
+def history_features_from_days(days: DataFrame, profile: profiles.Profile = profiles.HISTORY) -> DataFrame:
+    totals = history_week_totals(days, profile.anchor_in_opening_period).select(
         "*",
         F.date_add("first_date", profiles.WEEK_DAYS).alias("seventh_tran_date"),
         F.coalesce(F.datediff("anchor", "opened"), F.lit(0)).alias("days_to_ftran"),
     )
-    return features(totals, credit_sign)
+    return features(totals, profile.credit_sign)
 
 
 def account_anchors_from_days(days: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Index of the DuckDB statements of query results, by query name.
 
 Each statement runs over the input tables registered as DuckDB views under their own names
-(card_transactions, card_accounts, tran_code_lookup, qa_check_extract, customer).
+(card_transactions, card_accounts, tran_code_lookup, qa_check_extract, qa_account_extract, customer).
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ def statements() -> dict[str, str]:
         "load_daily_partition": f.LOAD_DAILY_PARTITION,
         "backfill_then_daily": f.BACKFILL_THEN_DAILY,
         "profile_disagreements": f.PROFILE_DISAGREEMENTS,
+        "feature_rule_effects": f.FEATURE_RULE_EFFECTS,
+        "qa_feature_check": f.QA_FEATURE_CHECK,
         "standardize": c.STANDARDIZE,
         "lookback_extract": c.LOOKBACK_EXTRACT,
         "attach_accounts": c.ATTACH_ACCOUNTS,

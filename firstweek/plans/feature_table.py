@@ -67,6 +67,22 @@ def replace_dates(spark: SparkSession, rows: DataFrame, table: str, dates: list[
         empty.write.mode("overwrite").parquet(_partition_path(table, day))
 
 
+def current_rows(spark: SparkSession, table: str, dates: list[dt.date]) -> DataFrame:
+    """The table's rows from the first to the last of ``dates``; none if there is no table yet."""
+    if not existing_dates(spark, table):
+        return spark.createDataFrame([], schemas.FEATURES)
+    return read_features(spark, table).where(F.col(PARTITION).between(F.lit(min(dates)), F.lit(max(dates))))
+
+
+def replace_accounts(spark: SparkSession, rows: DataFrame, table: str, accounts: DataFrame, dates: list[dt.date]) -> None:
+    """Make ``dates`` hold exactly ``rows``' rows for ``accounts`` (account_id); other accounts' rows stay."""
+    if not dates:
+        return
+    others = current_rows(spark, table, dates).join(accounts, "account_id", "left_anti")
+    # Staged before the write, which replaces the files that the other accounts' rows are read from.
+    replace_dates(spark, stage(spark, others.unionByName(rows.select(*schemas.FEATURE_COLUMNS))), table, dates)
+
+
 def write_cutover(spark: SparkSession, table: str, cutover: dt.date) -> None:
     spark.createDataFrame([(cutover,)], "cutover date").write.mode("overwrite").parquet(
         f"{table.rstrip('/')}/{CUTOVER_DIR}"

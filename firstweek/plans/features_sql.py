@@ -123,16 +123,25 @@ FROM ({totals}) t
 """
 
 
-def history_features_sql(cap: int | None = None) -> str:
+def history_features_sql(cap: int | None = None, sign: str = "+", copies: bool = True, moved_anchor: bool = True) -> str:
     source = STANDARDIZED if cap is None else f"SELECT * FROM ({STANDARDIZED}) s WHERE account_id < {cap}"
     attached = ATTACHED.replace(f"({STANDARDIZED})", f"({source})")
-    q = f"SELECT * FROM ({_classified(attached)}) c WHERE transaction_date IS NOT NULL AND tran_group IN ({GROUPS})"
+    lookup = "tran_code_lookup"
+    if not copies:
+        attached, lookup = f"SELECT DISTINCT * FROM ({attached}) a", f"(SELECT DISTINCT * FROM {lookup})"
+    return _history_sql(_classified(attached, lookup), sign, moved_anchor)
+
+
+def _history_sql(classified: str, sign: str = "+", moved_anchor: bool = True) -> str:
+    q = f"SELECT * FROM ({classified}) c WHERE transaction_date IS NOT NULL AND tran_group IN ({GROUPS})"
     anchors = ACCOUNT_ANCHORS.replace(f"({QUALIFYING})", f"({q})")
+    if not moved_anchor:
+        anchors = anchors.replace("coalesce(first_open_day, first_date) AS anchor", "first_date AS anchor")
     week = f"""
 SELECT q.*, a.first_date, a.anchor, a.opened FROM ({q}) q JOIN ({anchors}) a USING (account_id)
 WHERE q.transaction_date <= a.anchor + 6"""
     totals = f"SELECT account_id, first_date, anchor, opened, {_sums()} FROM ({week}) w GROUP BY account_id, first_date, anchor, opened"
-    return _features(totals, "first_date + 6", "coalesce(date_diff('day', opened, anchor), 0)", "+")
+    return _features(totals, "first_date + 6", "coalesce(date_diff('day', opened, anchor), 0)", sign)
 
 
 HISTORY_FEATURES = history_features_sql()
@@ -237,3 +246,50 @@ PROFILE_DISAGREEMENTS = profile_disagreements_sql(runs.RUN_DATE)
 
 def feature_column_sql(column: str) -> str:
     return f"SELECT account_id, {column} FROM ({HISTORY_FEATURES}) h"
+
+
+FEATURES = ["days_to_ftran", "fwamtprch", "fwpctprchcl", "fwmccnumth", "fwnumcash", "fwnumthigh"]
+
+FEATURE_RULE_EFFECTS = " UNION ALL ".join(
+    f"""
+SELECT '{rule}' AS rule, '{c}' AS feature, count(*) FILTER (WHERE n.{c} IS DISTINCT FROM h.{c}) AS accounts_changed,
+       CAST(coalesce(sum(n.{c} - h.{c}), 0) AS DECIMAL(28,2)) AS total_change
+FROM ({HISTORY_FEATURES}) h JOIN ({changed}) n USING (account_id)
+"""
+    for rule, changed in {
+        "subtract_credits": history_features_sql(sign="-"),
+        "remove_copies": history_features_sql(copies=False),
+        "keep_first_date": history_features_sql(moved_anchor=False),
+    }.items()
+    for c in FEATURES
+)
+
+# Extract text as values; text that can't be read gives null, as a missing value does.
+_TYPES = {
+    "account_id": "BIGINT", "transaction_amount": "DECIMAL(18,2)", "original_credit_limit": "DECIMAL(18,2)",
+    "tran_code": "INT", "tran_cat_code": "INT", "tran_terms_bal": "INT", "merchant_category_code": "INT",
+}
+_VALUES = {c: f"TRY_CAST(nullif(trim({c}), '') AS {t})" for c, t in _TYPES.items()} | {
+    c: f"CASE WHEN regexp_full_match(trim({c}), '\\d{{4}}-\\d{{2}}-\\d{{2}}( 00:00:00)?') THEN TRY_CAST(trim({c})[1:10] AS DATE) END"
+    for c in ("transaction_date", "date_open")
+}
+_READABLE = " AND ".join(
+    f"({v} IS NOT NULL OR coalesce(trim({c}), '') = '')" for c, v in _VALUES.items() if c not in ("date_open", "original_credit_limit")
+)
+PARSED_EXTRACT = f"""
+SELECT {", ".join(f"{v} AS {c}" for c, v in _VALUES.items())},
+       CASE WHEN trim(debit_credit_indicator) <> '' THEN debit_credit_indicator END AS debit_credit_indicator
+FROM qa_account_extract WHERE {_READABLE} AND {_VALUES["account_id"]} IS NOT NULL
+"""
+
+QA_FEATURE_CHECK = f"""
+SELECT e.account_id, x.account_id IS NOT NULL AS in_extract, h.account_id IS NOT NULL AS in_warehouse,
+       x.seventh_tran_date, {", ".join(f"x.{c}" for c in FEATURES)},
+       CASE WHEN x.account_id IS NULL OR h.account_id IS NULL THEN [] ELSE list_filter([{
+    ", ".join(f"CASE WHEN x.{c} IS DISTINCT FROM h.{c} THEN '{c}' END" for c in sorted([*FEATURES, "seventh_tran_date"]))
+}], lambda c: c IS NOT NULL) END AS differing
+FROM (SELECT DISTINCT account_id FROM ({PARSED_EXTRACT}) p) e
+LEFT JOIN ({_history_sql(_classified(PARSED_EXTRACT))}) x ON x.account_id = e.account_id
+LEFT JOIN ({HISTORY_FEATURES}) h ON h.account_id = e.account_id
+WHERE x.account_id IS NOT NULL OR h.account_id IS NOT NULL
+"""

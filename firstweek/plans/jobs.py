@@ -54,7 +54,7 @@ def history_account_days(
     std = prepare.limit_accounts(prepare.standardize(txns), cap)
     std = std.where(F.col("transaction_date").isNotNull())
     days = qualifying_days(std, lookup, profile)
-    return weeks.account_days(days, accounts)
+    return weeks.account_days(days, accounts, distinct_accounts=profile.dedupe_transactions)
 
 
 def history_features(
@@ -68,11 +68,11 @@ def history_features(
 
     All postings count, copies included; repeated account or lookup rows multiply postings. The anchor
     moves to the first use in the opening period; the week is every qualifying posting up to anchor + 6.
-    ``cap`` keeps only postings of accounts with ``account_id < cap``. ``profile`` says how credits count
-    and which copies are removed; give both jobs the same ``credit_sign`` if their rows share a table.
+    ``cap`` keeps only postings of accounts with ``account_id < cap``. ``profile`` says how credits count,
+    which copies are removed and whether the anchor moves; give both jobs the same ``credit_sign`` if their rows share a table.
     """
     days = history_account_days(txns, accounts, lookup, cap, profile)
-    return weeks.history_features_from_days(days, profile.credit_sign)
+    return weeks.history_features_from_days(days, profile)
 
 
 def daily_account_days(
@@ -83,10 +83,16 @@ def daily_account_days(
     end: dt.date,
     cap: int | None = None,
     profile: profiles.Profile = profiles.DAILY,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """Deduplicated account-day totals of qualifying postings dated start..end (daily rules)."""
+    """Deduplicated account-day totals of qualifying postings dated start..end (daily rules).
+
+    ``only`` (account_id) names the accounts to keep; they are picked after postings are reduced to days.
+    """
     std = prepare.standardize(prepare.limit_accounts(prepare.between_dates(txns, start, end), cap))
     days = qualifying_days(std, lookup, profile)
+    if only is not None:
+        days = days.join(only, "account_id", "left_semi")
     return weeks.account_days(days, accounts, distinct_accounts=True)
 
 

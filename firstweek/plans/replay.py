@@ -64,10 +64,14 @@ def replay_ends(
     first_end: dt.date,
     last_end: dt.date,
     cap: int | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """Daily features for every end date first_end..last_end (run dates one day later)."""
+    """Daily features for every end date first_end..last_end (run dates one day later).
+
+    ``only`` (account_id) names the accounts to compute; without it all are.
+    """
     start = first_end - dt.timedelta(days=profiles.LOOKBACK_DAYS)
-    days = jobs.daily_account_days(txns, accounts, lookup, start, last_end, cap)
+    days = jobs.daily_account_days(txns, accounts, lookup, start, last_end, cap, only=only)
     return replay_from_days(days, first_end, last_end)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from firstweek import profiles
 from firstweek.operators import prepare, quality, weeks
 from firstweek.operators import monitoring, reconcile
-from firstweek.plans import feature_table, jobs, replay
+from firstweek.plans import feature_table, jobs, replay, rule_effects
 from firstweek.sources import tables
 
 RUN_DATE = dt.date(2024, 3, 2)
@@ -252,6 +252,18 @@ def run_qa_extract_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.qa_extract_reconcile(tables.read_extract(spark, tables_dir), txns, accounts, lookup)
 
 
+def run_qa_feature_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History features computed from the QA account extract, and where the card tables give others."""
+    txns, accounts, lookup = tables.read_inputs(spark, tables_dir)
+    extract = tables.read_table(spark, tables_dir, "qa_account_extract")
+    return reconcile.qa_feature_check(extract, jobs.history_features(txns, accounts, lookup), lookup)
+
+
+def run_feature_rule_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each rule on which the history and daily jobs disagree does to the features."""
+    return rule_effects.feature_rule_effects(*tables.read_inputs(spark, tables_dir))
+
+
 def run_feature_cohort_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History features summed per opening month and card product, to watch model inputs drift."""
     txns, accounts, lookup = tables.read_inputs(spark, tables_dir)

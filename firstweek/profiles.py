@@ -41,12 +41,15 @@ class Profile:
     credit_sign: +1 adds purchase credits to debits (history), -1 subtracts them (daily).
     dedupe_transactions: remove whole-row copies of postings after attaching accounts.
     dedupe_lookup: remove whole-row copies of lookup rows before classifying.
+    anchor_in_opening_period: the first week starts at the first use in the opening period, if there is
+        one (history), or always at the first use (daily).
     """
 
     name: str
     credit_sign: int
     dedupe_transactions: bool
     dedupe_lookup: bool
+    anchor_in_opening_period: bool
 
 
 HISTORY = Profile(
@@ -54,6 +57,7 @@ HISTORY = Profile(
     credit_sign=1,
     dedupe_transactions=False,
     dedupe_lookup=False,
+    anchor_in_opening_period=True,
 )
 
 DAILY = Profile(
@@ -61,4 +65,5 @@ DAILY = Profile(
     credit_sign=-1,
     dedupe_transactions=True,
     dedupe_lookup=True,
+    anchor_in_opening_period=False,
 )

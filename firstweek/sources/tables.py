@@ -1,4 +1,4 @@
-"""Readers for the four inputs, each with its declared schema.
+"""Readers for the inputs, each with its declared schema.
 
 Paths are arguments: a folder of parquet tables, a single file, or any Hadoop-compatible location.
 """
@@ -14,6 +14,7 @@ TABLE_SCHEMAS = {
     "card_accounts": schemas.ACCOUNTS,
     "tran_code_lookup": schemas.LOOKUP,
     "qa_check_extract": schemas.EXTRACT,
+    "qa_account_extract": schemas.EXTRACT,
 }
 
 

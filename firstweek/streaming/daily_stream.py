@@ -3,8 +3,9 @@
 Each micro-batch of arriving postings is (1) landed into a transaction table partitioned by
 (transaction_date, batch_id), replacing its own batch partitions so a redelivered batch changes
 nothing, and (2) used to find the closed end dates it can change: a posting dated d can change end
-dates d .. d + 96. Those dates are recomputed by the one-pass replay over everything landed so far
-and replaced in the feature table, empty results included. Progress is checkpointed by Structured
+dates d .. d + 96. For the batch's accounts, those dates are recomputed by the one-pass replay over
+everything landed so far and replaced in the feature table, empty results included; other accounts' rows
+can't have changed and stay. Progress is checkpointed by Structured
 Streaming, so a restart resumes after the last committed batch and a half-done batch is redone whole.
 No state store or watermark is needed: the landed table is the state.
 """
@@ -76,9 +77,9 @@ def make_batch_handler(
         if not ends:
             return
         txns = read_landed_batches(spark, landed)
-        rows = replay.replay_ends(txns, accounts, lookup, ends[0], ends[-1])
-        staged = feature_table.stage(spark, rows)
-        feature_table.replace_dates(spark, staged, table, ends)
+        arrived = feature_table.stage(spark, batch.select("account_id").distinct())
+        rows = replay.replay_ends(txns, accounts, lookup, ends[0], ends[-1], only=arrived)
+        feature_table.replace_accounts(spark, rows, table, arrived, ends)
 
     return handle
 

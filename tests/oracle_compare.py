@@ -8,7 +8,7 @@ import decimal
 
 import duckdb
 
-VIEWS = ("card_transactions", "card_accounts", "tran_code_lookup", "qa_check_extract", "customer")
+VIEWS = ("card_transactions", "card_accounts", "tran_code_lookup", "qa_check_extract", "qa_account_extract", "customer")
 
 
 def duck_rows(tables_dir: str, sql: str) -> list[tuple]:

@@ -22,6 +22,8 @@ RUNS = {
     "load_daily_partition": runs.run_load_daily_partition,
     "backfill_then_daily": runs.run_backfill_then_daily,
     "profile_disagreements": runs.run_profile_disagreements,
+    "feature_rule_effects": runs.run_feature_rule_effects,
+    "qa_feature_check": runs.run_qa_feature_check,
     "standardize": runs.run_standardize,
     "lookback_extract": runs.run_lookback_extract,
     "attach_accounts": runs.run_attach_accounts,
