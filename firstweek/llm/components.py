@@ -14,6 +14,16 @@ def _with_smallest(pairs: DataFrame) -> DataFrame:
     return pairs.join(smallest, "node")
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs on exactly one other, which itself hangs on none."""
+    ends = F.array(
+        F.struct(F.col("node").alias("id"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")),
+        F.struct(F.col("other").alias("id"), F.lit(0).alias("hangs"), F.lit(1).alias("holds")),
+    )
+    ids = edges.select(F.inline(ends)).groupBy("id").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+    return ids.where("hangs + holds > 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for every node but the smallest of each component.
 
@@ -26,13 +36,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = staged(
         links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct(), "links"
     )
-    while True:
+    while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
         large = _with_smallest(both).where("other > node").select(F.col("other").alias("node"), F.col("smallest").alias("other"))
-        large = staged(large.distinct(), "large-star")
         small = _with_smallest(large)
         small = small.select(F.explode(F.array("node", "other")).alias("node"), F.col("smallest").alias("other"))
-        after = staged(small.where("node <> other").distinct(), "small-star")
-        if after.count() == edges.count() and after.subtract(edges).isEmpty():
-            return after.select("node", F.col("other").alias("component"))
-        edges = after
+        edges = staged(small.where("node <> other").distinct(), "stars")
+    return edges.select("node", F.col("other").alias("component"))

@@ -260,7 +260,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     """
     marked = common.staged(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fp")), "simhash")
     distinct = common.staged(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), "fingerprints")
-    links = near_fingerprints(distinct.select("fp"), max_distance).distinct()
+    links = near_fingerprints(distinct.select("fp"), max_distance)
     # Components are sought over fingerprints; the smallest document of each then names it.
     names = connected_components(links.select(F.col("fp_a").alias("a"), F.col("fp_b").alias("b")))
     grouped = distinct.join(names.withColumnRenamed("node", "fp"), "fp", "left").select(
