@@ -13,6 +13,7 @@ import xxhash
 
 import corpus_pipeline
 from firstweek.llm import decontamination, language_id, line_dedup, sentencepiece_codec, simhash
+from firstweek.llm.components import connected_components
 from text_rows import docs_of, split_words
 
 LINE = "A line that is long enough to count"
@@ -160,6 +161,16 @@ def test_near_fingerprints_connect_every_near_pair(spark, distance):
     assert parent == components(numbered, distance)
 
 
+def test_components_of_chains_hubs_and_pairs(spark):
+    rng = random.Random(3)
+    chain = [-5, *rng.sample(range(100, 200), 20)]
+    pairs = [*zip(chain, chain[1:]), *((300, n) for n in range(301, 330)), (401, 400), (400, 401), (401, 400), (500, 500)]
+    expected = {n: -5 for n in chain[1:]} | {n: 300 for n in range(301, 330)} | {401: 400}
+    found = connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()
+    assert sorted((r["node"], r["component"]) for r in found) == sorted(expected.items())
+    assert connected_components(spark.createDataFrame([], "a long, b long")).isEmpty()
+
+
 def test_thresholds_follow_costs():
     costs = np.array([[0, 9, 99.0], [0, 1, 2.0], [0, 5, 50.0]])
     assert simhash.allocate(costs, 2) == [0, 2, 0]
