@@ -112,6 +112,11 @@ def mixtures(texts: list[bytes], model: LanguageModel, penalty: float = PENALTY)
     return best
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; null for a missing text."""
+    return text.rlike(r"\p{L}")
+
+
 _FIELDS = [("lang_pred", pa.string()), ("score", pa.float64()), ("languages", pa.list_(pa.string()))]
 _TYPE = "lang_pred string, score double, languages array<string>"
 
@@ -141,7 +146,7 @@ def language_of(text: Column, model: LanguageModel, penalty: float = PENALTY) ->
                     rows.append((model.languages[order[0]], min(1.0, float(share[order[0]])), [model.languages[i] for i in order]))
             yield common.struct_rows(rows, _FIELDS)
 
-    return identify(F.when(text.rlike(r"\p{L}"), text))
+    return identify(F.when(has_letter(text), text))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from firstweek.llm import decontamination, language_id, line_dedup, sentencepiece_codec, simhash
@@ -259,6 +260,14 @@ def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {1, 2, 3, 4, 5, 6, 7}
 
 
+@pytest.mark.parametrize("lang", [None, language_id.UNKNOWN])
+def test_texts_without_a_known_language_stay(spark, lang):
+    docs = docs_of(spark, ["some words", "é", "1234 !!", "", None]).withColumn("lang", F.lit(lang).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r["doc_id"] for r in kept.collect()} == {1, 2}
+
+
 def test_digest_of_kept_text(spark, tmp_path):
     from firstweek.llm import queries
 
