@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,6 +34,18 @@ NOTICES = {
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
     "this source code form is subject to the terms of the mozilla public license": "mpl-2.0",
 }
+#: What tells a label's notices from others that share most of their words. A block must match all patterns of
+#: the label; its words are set in single spaces. A combined licence (by-nc-sa) has the label of each part.
+TELLING = {
+    "mit": (rb" mit | person obtaining ",),
+    "apache-2.0": (rb" apache ", rb" (apache|license|version) 2 "),
+    "gpl-3.0": (rb"(?<! lesser)(?<! library)(?<! affero) general public license ", rb" (license|version) 3 "),
+    "gpl": (rb" general public license ",),
+    "cc-by-nc": (rb" by nc ",),
+    "cc-by-sa": (rb" by (nc )?sa ",),
+    "cc-by": (rb" attribution ",),
+    "mpl-2.0": (rb" mozilla ",),
+}
 
 
 @dataclass(frozen=True)
@@ -44,6 +57,8 @@ class Template:
     ordered: tuple[bytes, ...]
     #: How many of them a block must contain.
     needed: int
+    #: Patterns that a block must match besides.
+    telling: tuple[bytes, ...] = ()
 
 
 def _vocabulary(texts: dict[str, str]) -> set[bytes]:
@@ -70,7 +85,10 @@ def order_templates(
     frequency = {bytes(row["word"]): row["n"] for row in counts.collect()}
     ordered = lambda text: tuple(sorted(set(text.encode().split()), key=lambda w: (frequency.get(w, 0), w)))
     exact = [Template(label, tuple(text.encode().split()), ordered(text), len(ordered(text))) for text, label in phrases.items()]
-    return exact + [Template(label, (), ordered(text), math.ceil(containment * len(ordered(text)))) for text, label in notices.items()]
+    return exact + [
+        Template(label, (), ordered(text), math.ceil(containment * len(ordered(text))), TELLING.get(label, ()))
+        for text, label in notices.items()
+    ]
 
 
 class TemplateIndex:
@@ -115,7 +133,7 @@ class TemplateIndex:
                     size = len(template.phrase)
                     at = (i for i, w in enumerate(inside) if w == template.phrase[0] and tuple(inside[i : i + size]) == template.phrase)
                     places[number].update(start + i for i in at)
-                else:
+                elif all(re.search(pattern, b" %b " % b" ".join(inside)) for pattern in template.telling):
                     contained[number] = max(contained.get(number, 0.0), shared / len(template.ordered))
         return places, contained
 
@@ -155,7 +173,7 @@ def find_licenses(docs: DataFrame, templates: list[Template] | None = None) -> D
 
     ``places`` are the words (from 0) at which phrases start, one entry for each phrase and place;
     ``phrase_labels`` name them. ``labels`` also has those of notices whose different words a block of
-    ``BLOCK`` words contains to ``CONTAINMENT`` or more. ``score`` is the largest such share, 1 for a phrase
+    ``BLOCK`` words contains to ``CONTAINMENT`` or more, with what ``TELLING`` asks for. ``score`` is the largest such share, 1 for a phrase
     and 0 without any. A missing text has no words.
     """
     found = licenses_of(F.col("text"), templates or order_templates(docs))

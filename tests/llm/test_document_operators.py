@@ -103,6 +103,38 @@ def test_phrases_and_notices(spark):
     assert "mit" in found[len(texts) - 1]["labels"] and found[len(texts)]["labels"] == ["apache-2.0"]
 
 
+def test_notices_are_told_from_their_neighbours(spark):
+    gpl, free = "This work is licensed under the GNU {}General Public License, version {}.", "This program is free software; you can redistribute it and/or modify it under the terms of the {}."
+    granted = "Permission is hereby granted, free of charge, to any person {}obtaining a copy of this software"
+    expected = {
+        "Licensed under CC BY 4.0.": ["cc-by"],
+        "Licensed under CC BY 4.0 by a company in Raleigh, NC.": ["cc-by"],
+        "Licensed under CC BY-NC 4.0.": ["cc-by", "cc-by-nc"],
+        "Licensed under CC BY-SA 3.0.": ["cc-by", "cc-by-sa"],
+        "Licensed under CC BY-NC-SA 4.0.": ["cc-by", "cc-by-nc", "cc-by-sa"],
+        gpl.format("", 3): ["gpl", "gpl-3.0"],
+        gpl.format("", 2): ["gpl"],
+        gpl.format("", 2) + " Part 3": ["gpl"],
+        gpl.format("Lesser ", 3): ["gpl"],
+        free.format("GNU General Public License"): ["gpl"],
+        free.format("Artistic License"): [],
+        "Licensed under the Apache License, Version 2.0.": ["apache-2.0"],
+        "Licensed under the Apache 2.0 license.": ["apache-2.0"],
+        "Licensed under the Apache License, Version 1.0.": [],
+        "Licensed under the Example License, Version 2.0.": [],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl-2.0"],
+        "This Source Code Form is subject to the terms of the Example Public License.": [],
+        granted.format(""): ["mit"],
+        granted.format("or organization "): [],
+    }
+    found = {r["doc_id"]: r["labels"] for r in licenses.find_licenses(docs_of(spark, list(expected))).collect()}
+    assert {text: found[i] for i, text in enumerate(expected, 1)} == expected
+    # Every notice has its own label, and no other than that of the family.
+    own = {r["doc_id"]: r["labels"] for r in licenses.find_licenses(docs_of(spark, list(licenses.NOTICES))).collect()}
+    for i, label in enumerate(licenses.NOTICES.values(), 1):
+        assert label in own[i] and set(own[i]) <= {label, "gpl" if "gpl" in label else "cc-by" if "cc" in label else label}
+
+
 def test_block_filters_lose_no_notice():
     rng = random.Random(6)
     templates = [licenses.Template(str(k), (), tuple(rng.sample([b"a", b"b", b"c", b"d", b"e", b"f", b"g"], 5)), 4) for k in range(6)]
