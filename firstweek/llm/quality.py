@@ -20,6 +20,21 @@ EM_STEPS = 100
 _SYMBOLS = bytes(b for b in range(0x21, 0x7F) if not chr(b).isalnum() and chr(b) not in ".,;:'\"!?()-")
 _UPPER, _LOWER = bytes(range(0x41, 0x5B)), bytes(range(0x61, 0x7B))
 
+#: Maps sentence ends to a full stop, white space to a space and all else to a letter.
+_ENDS = bytes(0x2E if b in b".!?" else 0x20 if b in b" \t\n\r\x0b\x0c" else 0x78 for b in range(256))
+#: Words up to which a text's share of different words is taken as it is.
+PLAIN_WORDS = 1_000
+
+
+def _share_of_different(found: list[bytes]) -> float:
+    """Different words among all words of a text, made comparable between lengths.
+
+    The number of different words grows with about the two-thirds power of a text's length, so the share
+    falls with the cube root. Beyond ``PLAIN_WORDS`` it is raised by as much, to 1 at most.
+    """
+    n = max(1, len(found))
+    return min(1.0, len(set(found)) / n * max(1.0, n / PLAIN_WORDS) ** (1 / 3))
+
 
 def _rules(text: bytes) -> list[float]:
     """What the labellers look at, in the order of ``MEASURES``."""
@@ -30,9 +45,9 @@ def _rules(text: bytes) -> list[float]:
     return [
         (size - len(text.translate(None, _SYMBOLS))) / size,
         upper / max(1, upper + lower),
-        len(set(found)) / n if n < 50 else len(set(found[:: max(1, n // 500)])) / len(found[:: max(1, n // 500)]),
+        _share_of_different(found),
         len(set(lines)) / max(1, len(lines)),
-        sum(word[-1:] in b".!?" for word in found) / n,
+        (text.translate(_ENDS) + b" ").count(b". ") / n,
         len(text) / n,
     ]
 

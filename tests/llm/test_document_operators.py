@@ -184,3 +184,13 @@ def test_held_out_labels(spark, data_dir):
 def test_votes_of_odd_texts():
     assert quality.votes_of(None) == quality.votes_of("\n ".encode()) > 0
     assert words(None) == [] and quality.traits(b"") == [b"empty"]
+
+
+def test_different_words_are_counted_over_whole_texts():
+    against = lambda words: quality.votes_of(" ".join(words).encode()) // 3**2 % 3 == 1
+    passage = [f"word{i}" for i in range(1_001)]
+    assert not against(passage) and against(passage * 20)
+    # Long prose repeats frequent words, which is no fault.
+    rng = random.Random(4)
+    prose = rng.choices([f"word{i}" for i in range(50_000)], [1 / (i + 1) for i in range(50_000)], k=100_000)
+    assert not any(against(prose[:n]) for n in (500, 999, 1_000, 5_000, 20_000, 100_000))
