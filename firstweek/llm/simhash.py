@@ -272,10 +272,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest ``doc_id``.
+    """``docs`` with exactly one row of each group of near duplicates, one with the smallest ``doc_id``.
 
-    Rows that repeat that ``doc_id`` all stay, and so do rows without ``doc_id``.
+    Rows are told apart by a key of their own, so ids may repeat or be missing; a row without ``doc_id`` only
+    stays if its group has no row with one.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+    # Written first, because keys given anew could differ.
+    keyed = common.staged(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("key")), "keyed")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("missing"), F.col("doc.doc_id").alias("id"), "key")
+    groups = near_duplicates(keyed.select(order.alias("doc_id"), "doc.text"), shingle_words, max_distance)
+    gone = groups.where("doc_id.key <> component_id.key").select("doc_id.key")
+    return keyed.join(gone, "key", "left_anti").select("doc.*")

@@ -139,6 +139,14 @@ def test_simhash_groups_equal_comparing_all_pairs(spark):
     assert simhash.near_duplicates(docs_of(spark, texts).limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    one, two, three = "a text that is repeated", "another one with other words", "nothing like the others here"
+    rows = [(2, one), (1, one), (1, one), (None, one), (None, two), (None, two), (1, three), (None, None)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(1, one), (None, two), (1, three), (None, None)], key=repr)
+
+
 @pytest.mark.parametrize("distance", [3, 5])
 def test_near_fingerprints_connect_every_near_pair(spark, distance):
     rng = random.Random(distance)
