@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -185,3 +186,23 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, unchanged."""
     return docs.where(~benchmark_passages(F.col("text"), benchmark, window)["contaminated"])
+
+
+def _without(text: bytes, spans: list[dict[str, int]]) -> bytes:
+    words = [m.span() for m in re.finditer(rb"[^ ]+", text.translate(common.WORD_TABLE))]
+    kept, upto = [], 0
+    for span in spans:
+        kept.append(text[upto : words[span["start"]][0]])
+        upto = max(upto, words[span["end"] - 1][1])
+    return b"".join(kept) + text[upto:]
+
+
+def cut_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``docs`` with every passage of a benchmark item taken out of ``text``, from its first word to its last."""
+
+    @F.arrow_udf(returnType="string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        pairs = zip(common.texts_as_bytes(texts), common.values(spans))
+        return pa.array([None if t is None else _without(t, s).decode() for t, s in pairs], pa.string())
+
+    return docs.withColumn("text", cut("text", benchmark_passages(F.col("text"), benchmark, window)["spans"]))

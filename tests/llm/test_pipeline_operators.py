@@ -92,6 +92,13 @@ def test_benchmark_passages_equal_search_by_every_window(spark, block_words):
         assert len(covered) == n_hit
 
 
+def test_passages_are_cut_out(spark):
+    benchmark = spark.createDataFrame([(1, "one two three four"), (2, "été")], "item_id long, text string")
+    docs = docs_of(spark, ["É, One-two THREE! End été.", "two three four", "one two", None, ""])
+    found = {r["doc_id"]: r["text"] for r in decontamination.cut_passages(docs, benchmark, 3).collect()}
+    assert found == {1: "É, ! End .", 2: "", 3: "one two", 4: None, 5: ""}
+
+
 def test_no_items_no_contamination(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     docs = docs_of(spark, ["some words", None])
