@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstweek.llm import decontamination, fingerprints, language_id, licenses, line_dedup, quality
+from firstweek.llm import decontamination, fingerprints, jaccard_groups, language_id, licenses, line_dedup, quality
 from firstweek.llm import repeated_text as repeated_text_removal
 from firstweek.llm import sentencepiece_codec, simhash, toxicity
 from firstweek.llm.common import learning_rows, read_table
@@ -94,3 +94,8 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes removed from each document because a string of 100 bytes around them also starts earlier."""
     return repeated_text_removal.removal_digests(read_table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles and its group of documents that share most of them."""
+    return jaccard_groups.similar_documents(read_table(spark, tables_dir, "documents"))
