@@ -32,6 +32,8 @@ MAX_FREQUENT = 1 << 20
 _GATHERED = 1 << 21
 #: Shingles of a group that are compared in one piece. Larger groups are cut into pieces.
 PIECE = 1 << 18
+#: Sets that share a shingle are paired one by one if they are no more than this; larger crowds are all looked at.
+CROWD = 16
 _UNIT = ["group", "low", "high"]
 
 
@@ -260,6 +262,26 @@ def _compared(rows: DataFrame, link: Callable, percent: int) -> DataFrame:
     return rows.mapInArrow(_link_units(link, percent), "a long, b long")
 
 
+def _needed(n: Column, m: Column, percent: int) -> Column:
+    """How many of their first shingles two similar sets of sizes ``n`` and ``m`` have in common at least.
+
+    What they share lies among the first shingles of both, or after those of the set whose first shingles end
+    earlier, which leaves ceil(percent * max(n, m)) - 1 shingles at most.
+    """
+    return F.ceil(percent * (n + m) / (100 + percent)) - F.ceil(percent * F.greatest(n, m) / 100) + 1
+
+
+def _likely(firsts: DataFrame, percent: int) -> DataFrame:
+    """The ``firsts`` (shingle, key, n) of sets that may be similar to another, judged by common first shingles."""
+    counted = firsts.join(firsts.groupBy("shingle").agg(F.count("*").alias("holders")), "shingle")
+    few = counted.where(F.col("holders") <= CROWD).select("shingle", "key", "n")
+    pairs = few.join(few.withColumnsRenamed({"key": "other", "n": "m"}), "shingle").where("key < other")
+    pairs = pairs.where(100 * F.least("n", "m") >= percent * F.greatest("n", "m")).groupBy("key", "n", "other", "m").agg(F.count("*").alias("common"))
+    pairs = pairs.where(F.col("common") >= _needed(F.col("n"), F.col("m"), percent)).select(F.explode(F.array("key", "other")).alias("key"))
+    keys = pairs.unionByName(counted.where(F.col("holders") > CROWD).select("key")).distinct()
+    return firsts.join(keys, "key", "left_semi")
+
+
 def _pieces(tokens: Column, piece: int) -> Column:
     return F.ceil(tokens / piece).cast("int")
 
@@ -289,15 +311,12 @@ def _across_groups(sets: DataFrame, firsts: DataFrame, percent: int, piece: int)
     matrix = placed.select("shingle", F.col("group").alias("other"), F.col("members").alias("others")).distinct()
     larger = (F.col("others") > F.col("members")) | ((F.col("others") == F.col("members")) & (F.col("other") > F.col("group")))
     asked = placed.join(matrix, "shingle").where(larger).groupBy("key", "n", "other").agg(F.count("*").alias("common"))
-    # What two sets of sizes n and m share lies among the first shingles of both, or after those of the one
-    # whose first shingles end earlier: at most common + ceil(percent * max(n, m)) - 1 shingles. The sizes of a
-    # group's sets are within [least, most]; what is needed is smallest at the ends of that range.
+    # The sizes of a group's sets are within [least, most]; what is needed is smallest at the ends of that range.
     n = F.col("n")
     low, high = F.greatest("least", F.ceil(percent * n / 100)), F.least("most", F.floor(100 * n / percent))
-    need = lambda m: F.ceil(percent * (n + m) / (100 + percent)) - F.ceil(percent * F.greatest(n, m) / 100) + 1
     opened = (
         asked.join(facts.withColumnRenamed("group", "other"), "other")
-        .where((low <= high) & (F.col("common") + 1 >= F.least(need(low), need(high))))
+        .where((low <= high) & (F.col("common") + 1 >= F.least(_needed(n, low, percent), _needed(n, high, percent))))
         .select("key", F.col("other").alias("group"), "n", "tokens")
     )
     queries = opened.groupBy("group").agg(_pieces(F.sum("n"), piece).alias("batches"), _pieces(F.first("tokens"), piece).alias("pieces"))
@@ -332,9 +351,10 @@ def similar_documents(
     firsts = docs.select("text").mapInArrow(_first_shingles(shingle_words, min_percent, known, counts), "shingle long, key long")
     firsts = firsts.repartition("shingle").sortWithinPartitions("shingle", "key")
     firsts = staged(firsts.mapInArrow(_held_by_several, "shingle long, key long"), "shared-shingles")
-    # One document stands for each set, and only sets that share a first shingle are needed.
+    # One document stands for each set, and only sets that may be similar to another are looked at.
     distinct = staged(marked.where("n > 0").groupBy("key", "n").agg(F.min("doc_id").alias("first")), "distinct")
-    wanted = distinct.join(firsts.groupBy("key").agg(F.min("shingle").alias("group")), "key")
+    firsts = staged(_likely(firsts.join(distinct.select("key", "n"), "key"), min_percent).select("shingle", "key"), "first-shingles")
+    wanted = staged(distinct.join(firsts.groupBy("key").agg(F.min("shingle").alias("group")), "key"), "wanted")
     texts = docs.join(wanted.select("first").distinct(), F.col("doc_id").eqNullSafe(F.col("first")), "left_semi").select("text")
     whole = texts.mapInArrow(_set_rows(shingle_words), "key long, shingles binary")
     sets = staged(whole.join(wanted.select("key", "group", "n"), "key"), "shingle-sets")
