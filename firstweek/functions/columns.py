@@ -20,6 +20,12 @@ def utc_date(timestamp: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86_400).cast("int"))
 
 
+def loaded_after(moment: dt.datetime, load_ts: str = "load_ts") -> Column:
+    """The row was loaded after ``moment`` (UTC), whatever the session's time zone."""
+    micros = (moment - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+    return F.unix_micros(load_ts) > F.lit(micros)
+
+
 def as_date(value: dt.date | str) -> dt.date:
     """Accept a date or an ISO ``YYYY-MM-DD`` string."""
     if isinstance(value, dt.datetime):

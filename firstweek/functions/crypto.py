@@ -25,16 +25,20 @@ def _key_column(key: bytes | str) -> Column:
 
 
 def decrypt_bytes(value: Column, key: bytes | str) -> Column:
-    """Raw plaintext bytes of one base64 ECB value (whole blocks, no cipher padding)."""
+    """Raw plaintext bytes of one base64 ECB value (whole blocks, no cipher padding); null for a damaged value."""
     k = _key_column(key)
     padding_block = F.aes_encrypt(F.lit(b""), k, F.lit("ECB"), F.lit("PKCS"))
-    cipher = F.concat(F.unbase64(value), padding_block)
-    return F.aes_decrypt(cipher, k, F.lit("ECB"), F.lit("PKCS"))
+    cipher = F.concat(F.try_to_binary(value, F.lit("base64")), padding_block)
+    return F.try_aes_decrypt(cipher, k, F.lit("ECB"), F.lit("PKCS"))
 
 
 def decrypt_value(value: Column, key: bytes | str) -> Column:
-    """Plaintext of one base64 ECB value, trimmed; null stays null."""
-    text = F.decode(decrypt_bytes(value, key), "UTF-8")
+    """Plaintext of one base64 ECB value, trimmed; null stays null.
+
+    A value that is no base64, no whole number of blocks or no UTF-8 text under this key is damaged and gives
+    null; others in the same column are decrypted all the same.
+    """
+    text = F.try_validate_utf8(decrypt_bytes(value, key).cast("string"))
     return F.when(value.isNotNull(), F.regexp_replace(text, WHITESPACE_EDGES, ""))
 
 
@@ -43,6 +47,15 @@ def decrypt_columns(df: DataFrame, columns: list[str], key: bytes | str) -> Data
     return df.withColumns({c: decrypt_value(F.col(c), key) for c in columns})
 
 
+def damaged_values(df: DataFrame, columns: list[str], key: bytes | str) -> DataFrame:
+    """``column`` and ``damaged``: how many values of each named column can't be decrypted."""
+    counts = [
+        F.struct(F.lit(c).alias("column"), F.count_if(F.col(c).isNotNull() & decrypt_value(F.col(c), key).isNull()).alias("damaged"))
+        for c in columns
+    ]
+    return df.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
 def encrypt_value(text: Column, key: bytes | str) -> Column:
     """Inverse of :func:`decrypt_value`: space-pad UTF-8 text to 16-byte blocks, AES-ECB, base64."""
     k = _key_column(key)

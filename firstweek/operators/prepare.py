@@ -38,6 +38,8 @@ CLASSIFIED_COLUMNS = ATTACHED_COLUMNS[:10] + ["tran_group"]
 
 # Largest lookup that is broadcast to every task; a larger one is joined by shuffle instead.
 LOOKUP_BROADCAST_MAX_ROWS = 100_000
+# Most account ids that are broadcast to pick postings while they are scanned (8 MB).
+ACCOUNTS_BROADCAST_MAX_ROWS = 1_000_000
 
 
 def standardize(txns: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -59,6 +61,17 @@ def limit_accounts(df: DataFrame, below: int | None) -> DataFrame:
     return df if below is None else df.where(F.col("account_id") < F.lit(below))
 
 
+def only_accounts(df: DataFrame, accounts: DataFrame | None) -> DataFrame:
+    """Keep the rows of ``accounts`` (account_id), which may repeat; ``None`` keeps all.
+
+    So many ids as fit the broadcast bound pick rows right after the scan, before anything is shuffled.
+    """
+    if accounts is None:
+        return df
+    ids = bounded_broadcast(accounts.select("account_id").distinct(), ACCOUNTS_BROADCAST_MAX_ROWS)
+    return df.join(ids, "account_id", "left_semi")
+
+
 def lookback_bounds(
     run_date: dt.date | str,
     days: int = profiles.LOOKBACK_DAYS,

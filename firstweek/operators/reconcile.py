@@ -97,14 +97,21 @@ def extract_features(extract: DataFrame, lookup: DataFrame) -> DataFrame:
     return weeks.history_features_from_days(weeks.attached_account_days(prepare.qualifying(rows)))
 
 
+def extract_accounts(extract: DataFrame) -> DataFrame:
+    """The different accounts (account_id) of an extract's parsed rows."""
+    return parse_extract(extract).where("parsed").select("account_id").distinct()
+
+
 def qa_feature_check(extract: DataFrame, history: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Where history features computed from an extract differ from ``history``, those of the full tables.
+    """Where history features computed from an extract differ from ``history``, those of the card tables.
+
+    ``history`` only needs the accounts of the extract (``extract_accounts``).
 
     One row per account with parsed extract rows and features on either side. The feature columns hold the
     extract's values; ``differing`` names those that differ, sorted, and is empty unless both sides have the
     account.
     """
-    held = parse_extract(extract).where("parsed").select("account_id").distinct()
+    held = extract_accounts(extract)
     x, h = extract_features(extract, lookup).alias("x"), history.alias("h")
     joined = (
         held.alias("e")
@@ -133,11 +140,12 @@ def qa_extract_reconcile(extract: DataFrame, txns: DataFrame, accounts: DataFram
     ``account_rows`` = account records of the account; ``date_open_agrees`` / ``limit_agrees`` = some
     record has the extract's opening date / credit limit (null when the extract has none);
     ``tran_group`` classes of its codes (null-safe, sorted) and ``qualifies``.
-    Postings are pre-aggregated by those eight fields before the join, so no key is shuffled whole.
+    Postings of other accounts are left out while they are scanned. The rest is pre-aggregated by those eight
+    fields before the join, so no key is shuffled whole.
     """
     keys = EXTRACT_KEYS
     parsed = parse_extract(extract)
-    postings = prepare.standardize(txns)
+    postings = prepare.only_accounts(prepare.standardize(txns), extract_accounts(extract))
     no_indicator = F.trim("debit_credit_indicator") == ""
     postings = postings.withColumn("debit_credit_indicator", F.when(~no_indicator, F.col("debit_credit_indicator"))).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     e = parsed.alias("e")

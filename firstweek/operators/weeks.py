@@ -9,7 +9,7 @@ account has at most one of them per calendar day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstweek import profiles
@@ -96,27 +96,32 @@ def account_days(days: DataFrame, accounts: DataFrame, distinct_accounts: bool =
     )
 
 
+def _feature_exprs(credit_sign: int, week: str = "") -> list[Column]:
+    """Everything but the account from week totals; ``week`` names the struct that holds them, if one does."""
+    total = lambda name: F.col(f"{week}.{name}" if week else name)
+    debit = F.coalesce(total("purchase_debit"), F.lit(0))
+    credit = F.coalesce(total("purchase_credit"), F.lit(0))
+    amount = (debit + credit if credit_sign > 0 else debit - credit).cast(MONEY)
+    cash = (total("cash_debit_count") - total("cash_credit_count")).cast("bigint")
+    mcc = total("mcc_debit_count").cast("bigint")
+    return [
+        total("seventh_tran_date").alias("seventh_tran_date"),
+        total("days_to_ftran").cast("bigint").alias("days_to_ftran"),
+        amount.alias("fwamtprch"),
+        pct_of_limit(amount, total("credit_limit").cast(MONEY)).alias("fwpctprchcl"),
+        mcc.alias("fwmccnumth"),
+        cash.alias("fwnumcash"),
+        (cash + mcc).alias("fwnumthigh"),
+    ]
+
+
 def features(totals: DataFrame, credit_sign: int) -> DataFrame:
     """The eight feature columns from per-account week totals.
 
     Expects account_id, seventh_tran_date, days_to_ftran, credit_limit and the five total columns.
     ``credit_sign`` is +1 (history adds purchase credits) or -1 (daily subtracts them).
     """
-    debit = F.coalesce(F.col("purchase_debit"), F.lit(0))
-    credit = F.coalesce(F.col("purchase_credit"), F.lit(0))
-    amount = (debit + credit if credit_sign > 0 else debit - credit).cast(MONEY)
-    cash = (F.col("cash_debit_count") - F.col("cash_credit_count")).cast("bigint")
-    mcc = F.col("mcc_debit_count").cast("bigint")
-    return totals.select(
-        F.col("account_id").cast("bigint"),
-        F.col("seventh_tran_date"),
-        F.col("days_to_ftran").cast("bigint"),
-        amount.alias("fwamtprch"),
-        pct_of_limit(amount, F.col("credit_limit").cast(MONEY)).alias("fwpctprchcl"),
-        mcc.alias("fwmccnumth"),
-        cash.alias("fwnumcash"),
-        (cash + mcc).alias("fwnumthigh"),
-    )
+    return totals.select(F.col("account_id").cast("bigint"), *_feature_exprs(credit_sign))
 
 
 def with_history_anchors(days: DataFrame, in_opening_period: bool = True) -> DataFrame:
@@ -159,6 +164,35 @@ def history_features_from_days(days: DataFrame, profile: profiles.Profile = prof
     return features(totals, profile.credit_sign)
 
 
+def history_features_by_profile(days: DataFrame, wanted: dict[str, profiles.Profile]) -> DataFrame:
+    """``account_id`` and, for each name of ``wanted``, a struct with the history features under its profile.
+
+    One grouping of the account-day rows serves all profiles. They may differ in credit sign and anchor; which
+    copies count is settled in ``days``.
+    """
+    anchored = with_history_anchors(days)
+    anchors = {True: "anchor", False: "first_date"}
+    totals = []
+    for moves in {p.anchor_in_opening_period for p in wanted.values()}:
+        anchor = anchors[moves]
+        in_week = F.col("transaction_date") <= F.date_add(anchor, profiles.WEEK_DAYS)
+        start, opened = F.min(anchor), F.min("account_opened")
+        totals.append(
+            F.struct(
+                F.date_add(F.min("first_date"), profiles.WEEK_DAYS).alias("seventh_tran_date"),
+                F.coalesce(F.datediff(start, opened), F.lit(0)).alias("days_to_ftran"),
+                F.max(F.when(in_week, F.col("limit_max"))).alias("credit_limit"),
+                *[F.sum(F.when(in_week, F.col(c))).alias(c) for c in TOTAL_COLUMNS],
+            ).alias(f"week_from_{anchor}")
+        )
+    grouped = anchored.groupBy("account_id").agg(*totals)
+    structs = [
+        F.struct(*_feature_exprs(p.credit_sign, f"week_from_{anchors[p.anchor_in_opening_period]}")).alias(name)
+        for name, p in wanted.items()
+    ]
+    return grouped.select("account_id", *structs)
+
+
 def account_anchors_from_days(days: DataFrame) -> DataFrame:
     """(account_id, first_date, seventh_tran_date, anchor, opened) under the history rules."""
     first_open_day = F.min(F.when(F.col("opened").isNotNull(), F.col("transaction_date")))

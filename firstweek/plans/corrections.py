@@ -5,15 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from firstweek import profiles
 from firstweek.functions.columns import as_date
 from firstweek.operators import prepare
 from firstweek.plans import feature_table, replay
-from firstweek.schemas import FEATURE_VALUE_COLUMNS
-
-KEY = ["account_id", feature_table.PARTITION]
 
 
 def corrected_accounts(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -36,15 +32,5 @@ def restate_account_corrections(
     first_end = feature_table.check_day(feature_table.read_cutover(spark, table), first_run)
     last_end = as_date(last_run) - dt.timedelta(days=profiles.REPORTING_LAG_DAYS)
     corrected = feature_table.stage(spark, corrected_accounts(old_accounts, new_accounts))
-    after = feature_table.stage(spark, replay.replay_ends(txns, new_accounts, lookup, first_end, last_end, only=corrected))
-    before = feature_table.current_rows(spark, table, [first_end, last_end]).join(corrected, "account_id", "left_semi")
-    packed = F.struct(*FEATURE_VALUE_COLUMNS)
-    both = before.select(*KEY, packed.alias("old")).join(after.select(*KEY, packed.alias("new")), KEY, "full")
-    change = (
-        F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.col("old") != F.col("new"), "changed")
-    )
-    changes = both.select(*KEY, change.alias("change"), "new.*").where("change IS NOT NULL")
-    changes = feature_table.stage(spark, changes)  # compared before the table is rewritten
-    dates = sorted(r[0] for r in changes.select(feature_table.PARTITION).distinct().collect())
-    feature_table.replace_accounts(spark, after, table, corrected, dates)
-    return changes
+    after = replay.replay_ends(txns, new_accounts, lookup, first_end, last_end, only=corrected)
+    return feature_table.bring_up_to_date(spark, after, table, corrected, first_end, last_end)

@@ -1,8 +1,8 @@
 """The feature table: parquet partitioned by seventh_tran_date, loaded by one backfill and daily runs.
 
-Replacing a date means its partition afterwards holds exactly the new rows, none if the new result is
-empty. Dates with rows are replaced in one dynamic-overwrite write; dates whose new result is empty
-are overwritten with an empty partition. Reruns therefore give the same table. The backfill's cutover
+Replacing a date means its partition afterwards holds exactly the new rows. All dates are replaced in one
+dynamic-overwrite write. That only touches partitions with rows, so a date whose new result is empty gets one
+row without an account, which ``read_features`` leaves out. Reruns give the same table. The backfill's cutover
 is stored beside the data in ``_cutover`` (ignored by partition discovery), and daily runs refuse
 dates at or before it so they never replace backfilled weeks.
 """
@@ -25,18 +25,10 @@ class CutoverError(ValueError):
     """A daily run tried to replace a date that the backfill owns."""
 
 
-def _partition_path(table: str, day: dt.date) -> str:
-    return f"{table.rstrip('/')}/{PARTITION}={day.isoformat()}"
-
-
 def read_features(spark: SparkSession, table: str) -> DataFrame:
     """The feature table read back in feature-column order."""
     df = spark.read.schema(schemas.FEATURES).parquet(table)
-    return df.select(*schemas.FEATURE_COLUMNS)
-
-
-def _value_columns() -> list[str]:
-    return [c for c in schemas.FEATURE_COLUMNS if c != PARTITION]
+    return df.where("account_id IS NOT NULL").select(*schemas.FEATURE_COLUMNS)
 
 
 def replace_dates(spark: SparkSession, rows: DataFrame, table: str, dates: list[dt.date]) -> None:
@@ -50,7 +42,13 @@ def replace_dates(spark: SparkSession, rows: DataFrame, table: str, dates: list[
     keep = spark.createDataFrame([(d,) for d in dates], f"{PARTITION} date")
     chosen = rows.join(F.broadcast(keep), PARTITION, "left_semi").select(*schemas.FEATURE_COLUMNS)
     present = {r[PARTITION] for r in chosen.select(PARTITION).distinct().collect()}
-    if present:
+    emptied = set(dates) - present
+    if emptied:  # only dates that hold rows need clearing
+        emptied &= set(existing_dates(spark, table))
+    if emptied:
+        marks = spark.createDataFrame([(d,) for d in sorted(emptied)], f"{PARTITION} date")
+        chosen = chosen.unionByName(marks, allowMissingColumns=True)
+    if present or emptied:
         # One task per date: each replaced partition gets one file instead of one per input task.
         (
             chosen.repartition(PARTITION)
@@ -59,12 +57,6 @@ def replace_dates(spark: SparkSession, rows: DataFrame, table: str, dates: list[
             .partitionBy(PARTITION)
             .parquet(table)
         )
-    emptied = set(dates) - present
-    if emptied:  # only dates that hold rows need clearing
-        emptied &= set(existing_dates(spark, table))
-    empty = spark.createDataFrame([], schemas.FEATURES).select(*_value_columns())
-    for day in sorted(emptied):
-        empty.write.mode("overwrite").parquet(_partition_path(table, day))
 
 
 def current_rows(spark: SparkSession, table: str, dates: list[dt.date]) -> DataFrame:
@@ -83,6 +75,28 @@ def replace_accounts(spark: SparkSession, rows: DataFrame, table: str, accounts:
     replace_dates(spark, stage(spark, others.unionByName(rows.select(*schemas.FEATURE_COLUMNS))), table, dates)
 
 
+def bring_up_to_date(
+    spark: SparkSession, rows: DataFrame, table: str, accounts: DataFrame, first: dt.date | None, last: dt.date
+) -> DataFrame:
+    """Make ``table`` hold exactly ``rows``' rows for ``accounts`` (account_id) from ``first`` to ``last``; returns the changes.
+
+    One row per (account_id, seventh_tran_date) that is ``added``, ``removed`` or ``changed``, with the new
+    values, null if removed. Only dates with changes are rewritten. Without ``first`` there is no earliest date.
+    """
+    after = stage(spark, rows.select(*schemas.FEATURE_COLUMNS))
+    before = current_rows(spark, table, [first or dt.date.min, last]).join(accounts, "account_id", "left_semi")
+    key, packed = ["account_id", PARTITION], F.struct(*schemas.FEATURE_VALUE_COLUMNS)
+    both = before.select(*key, packed.alias("old")).join(after.select(*key, packed.alias("new")), key, "full")
+    change = (
+        F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.col("old") != F.col("new"), "changed")
+    )
+    changes = both.select(*key, change.alias("change"), "new.*").where("change IS NOT NULL")
+    changes = stage(spark, changes)  # compared before the table is rewritten
+    dates = sorted(r[0] for r in changes.select(PARTITION).distinct().collect())
+    replace_accounts(spark, after, table, accounts, dates)
+    return changes
+
+
 def write_cutover(spark: SparkSession, table: str, cutover: dt.date) -> None:
     spark.createDataFrame([(cutover,)], "cutover date").write.mode("overwrite").parquet(
         f"{table.rstrip('/')}/{CUTOVER_DIR}"
@@ -104,7 +118,7 @@ def read_cutover(spark: SparkSession, table: str) -> dt.date | None:
 def existing_dates(spark: SparkSession, table: str, up_to: dt.date | None = None) -> list[dt.date]:
     """Partition dates currently holding rows (optionally only those on or before ``up_to``)."""
     try:
-        df = spark.read.schema(schemas.FEATURES).parquet(table).select(PARTITION)
+        df = read_features(spark, table).select(PARTITION)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return []
@@ -146,6 +160,12 @@ def check_day(cutover: dt.date | None, run_date) -> dt.date:
     return end
 
 
+def daily_dates(spark: SparkSession, table: str, dates: list[dt.date]) -> list[dt.date]:
+    """Those of ``dates`` that daily runs own: the ones after the table's cutover, or all without a backfill."""
+    cutover = read_cutover(spark, table)
+    return [d for d in dates if cutover is None or d > cutover]
+
+
 def load_day(spark: SparkSession, daily_rows: DataFrame, table: str, run_date) -> DataFrame:
     """Replace the partition seventh_tran_date = run_date - 1 with one daily run's rows.
 

@@ -50,8 +50,9 @@ def history_account_days(
     lookup: DataFrame,
     cap: int | None = None,
     profile: profiles.Profile = profiles.HISTORY,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    std = prepare.limit_accounts(prepare.standardize(txns), cap)
+    std = prepare.only_accounts(prepare.limit_accounts(prepare.standardize(txns), cap), only)
     std = std.where(F.col("transaction_date").isNotNull())
     days = qualifying_days(std, lookup, profile)
     return weeks.account_days(days, accounts, distinct_accounts=profile.dedupe_transactions)
@@ -63,6 +64,7 @@ def history_features(
     lookup: DataFrame,
     cap: int | None = None,
     profile: profiles.Profile = profiles.HISTORY,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """First-week features for every account with qualifying postings over all history.
 
@@ -70,8 +72,9 @@ def history_features(
     moves to the first use in the opening period; the week is every qualifying posting up to anchor + 6.
     ``cap`` keeps only postings of accounts with ``account_id < cap``. ``profile`` says how credits count,
     which copies are removed and whether the anchor moves; give both jobs the same ``credit_sign`` if their rows share a table.
+    ``only`` (account_id) names the accounts to compute; without it all are.
     """
-    days = history_account_days(txns, accounts, lookup, cap, profile)
+    days = history_account_days(txns, accounts, lookup, cap, profile, only)
     return weeks.history_features_from_days(days, profile)
 
 

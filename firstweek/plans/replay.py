@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstweek import profiles
-from firstweek.functions.columns import as_date, in_opening_period, utc_date
+from firstweek.functions.columns import as_date, in_opening_period, loaded_after, utc_date
 from firstweek.operators import prepare, weeks
 from firstweek.plans import jobs
 
@@ -210,10 +210,9 @@ def replay_daily_as_loaded(
 
 def late_row_dates(txns: DataFrame, load_cutoff: dt.datetime, last_closed_end: dt.date) -> DataFrame:
     """Distinct posting dates of rows loaded after ``load_cutoff`` (UTC) and dated on or before the last closed end."""
-    cutoff = (load_cutoff - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
     return (
         txns.where(
-            (F.unix_micros("load_ts") > F.lit(cutoff))
+            loaded_after(load_cutoff)
             & F.col("transaction_date").isNotNull()
             & (F.col("transaction_date") <= F.lit(last_closed_end))
         )

@@ -256,7 +256,8 @@ def run_qa_feature_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History features computed from the QA account extract, and where the card tables give others."""
     txns, accounts, lookup = tables.read_inputs(spark, tables_dir)
     extract = tables.read_table(spark, tables_dir, "qa_account_extract")
-    return reconcile.qa_feature_check(extract, jobs.history_features(txns, accounts, lookup), lookup)
+    history = jobs.history_features(txns, accounts, lookup, only=reconcile.extract_accounts(extract))
+    return reconcile.qa_feature_check(extract, history, lookup)
 
 
 def run_feature_rule_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,13 +346,15 @@ def run_restate_late_rows(
 
     The affected dates are replaced in the feature table ``table`` (a new one under the checkpoint
     folder if not given), dates whose new result is empty included; returns the table's rows for
-    those dates.
+    those dates. Dates up to the table's cutover belong to the backfill and stay as they are;
+    ``late_rows.restate_feature_table`` brings those up to date, too.
     """
     target = table or scratch_folder(spark, "features")
     rows, dates = replay.restate_late_rows(*tables.read_inputs(spark, tables_dir), load_cutoff, last_closed_end)
-    feature_table.replace_dates(spark, feature_table.stage(spark, rows), target, dates)
+    dates = feature_table.daily_dates(spark, target, dates)
     if not dates:
-        return rows
+        return rows.where(F.lit(False))
+    feature_table.replace_dates(spark, feature_table.stage(spark, rows), target, dates)
     keep = spark.createDataFrame([(d,) for d in dates], "seventh_tran_date date")
     written = feature_table.read_features(spark, target)
     return written.join(F.broadcast(keep), "seventh_tran_date", "left_semi").select(*written.columns)
