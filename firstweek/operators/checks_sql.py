@@ -120,3 +120,17 @@ LEFT JOIN (SELECT account_id, CAST(date_trunc('month', min(date_open)) AS DATE)
            FROM card_accounts GROUP BY account_id) c USING (account_id)
 GROUP BY c.open_month, c.product_code
 """
+
+AMOUNT_SIGNS = """
+SELECT g.tran_group, t.debit_credit_indicator, count(*) AS postings,
+       count(*) FILTER (WHERE t.transaction_amount < 0) AS negative,
+       count(*) FILTER (WHERE t.transaction_amount = 0) AS zero,
+       count(*) FILTER (WHERE t.transaction_amount > 0) AS positive,
+       CAST(coalesce(sum(t.transaction_amount), 0) AS DECIMAL(28,2)) AS total_amount
+FROM card_transactions t
+LEFT JOIN (SELECT DISTINCT tran_code, tran_cat_code, tran_terms_bal, Tran_Group AS tran_group FROM tran_code_lookup) g
+  ON t.output_transaction_code_internal IS NOT DISTINCT FROM g.tran_code
+ AND t.transaction_category IS NOT DISTINCT FROM g.tran_cat_code
+ AND t.terms_balance IS NOT DISTINCT FROM g.tran_terms_bal
+GROUP BY ALL
+"""

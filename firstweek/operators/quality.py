@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from firstweek import profiles
 from firstweek.functions.columns import utc_date
+from firstweek.operators import prepare
 from firstweek.operators.prepare import CODE_KEYS, RENAMES, bounded_broadcast, LOOKUP_BROADCAST_MAX_ROWS
 from firstweek.schemas import TRANSACTIONS
 
@@ -105,6 +106,26 @@ def duplicate_transactions(txns: DataFrame) -> DataFrame:
     )
 
 
+def amount_signs(txns: DataFrame, lookup: DataFrame) -> DataFrame:
+    """How amounts are signed per transaction class and side, to tell whether credits must be added or subtracted.
+
+    ``postings`` of each ``tran_group`` and ``debit_credit_indicator``, how many are negative, zero and positive, and
+    ``total_amount``. A posting counts once under each different class of its codes (null matching null), or
+    under none; missing amounts only count as postings. Postings are summed up by codes and side before classes
+    are attached.
+    """
+    keys, amount = [*prepare.CODE_KEYS, "debit_credit_indicator"], F.col("transaction_amount")
+    counts = {"postings": F.lit(True), "negative": amount < 0, "zero": amount == 0, "positive": amount > 0}
+    summed = prepare.standardize(txns).groupBy(*keys).agg(
+        *[F.count_if(condition).alias(name) for name, condition in counts.items()], F.sum(amount).alias("total_amount")
+    )
+    classes = prepare.classify(summed, lookup.select(*prepare.CODE_KEYS, "Tran_Group").distinct())
+    return classes.groupBy("tran_group", "debit_credit_indicator").agg(
+        *[F.sum(name).alias(name) for name in counts],
+        F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(28,2)").alias("total_amount"),
+    )
+
+
 def late_arrivals(txns: DataFrame) -> DataFrame:
     """Per load day, postings dated more than one day before it: count, earliest date, largest delay."""
     load_day = utc_date(F.col("load_ts"))

@@ -40,6 +40,7 @@ def statements() -> dict[str, str]:
         "repeated_account_rows": c.REPEATED_ACCOUNT_ROWS,
         "unusable_transactions": c.UNUSABLE_TRANSACTIONS,
         "duplicate_transactions": c.DUPLICATE_TRANSACTIONS,
+        "amount_signs": c.AMOUNT_SIGNS,
         "late_arrivals": c.LATE_ARRIVALS,
         "preopen_activity_accounts": c.PREOPEN_ACTIVITY_ACCOUNTS,
         "coerce_dates": c.COERCE_DATES,

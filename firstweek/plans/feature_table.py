@@ -59,18 +59,19 @@ def replace_dates(spark: SparkSession, rows: DataFrame, table: str, dates: list[
         )
 
 
-def current_rows(spark: SparkSession, table: str, dates: list[dt.date]) -> DataFrame:
-    """The table's rows from the first to the last of ``dates``; none if there is no table yet."""
+def current_rows(spark: SparkSession, table: str, first: dt.date | None, last: dt.date) -> DataFrame:
+    """The table's rows from ``first`` (if given) to ``last``; none if there is no table yet."""
     if not existing_dates(spark, table):
         return spark.createDataFrame([], schemas.FEATURES)
-    return read_features(spark, table).where(F.col(PARTITION).between(F.lit(min(dates)), F.lit(max(dates))))
+    rows = read_features(spark, table).where(F.col(PARTITION) <= F.lit(last))
+    return rows if first is None else rows.where(F.col(PARTITION) >= F.lit(first))
 
 
 def replace_accounts(spark: SparkSession, rows: DataFrame, table: str, accounts: DataFrame, dates: list[dt.date]) -> None:
     """Make ``dates`` hold exactly ``rows``' rows for ``accounts`` (account_id); other accounts' rows stay."""
     if not dates:
         return
-    others = current_rows(spark, table, dates).join(accounts, "account_id", "left_anti")
+    others = current_rows(spark, table, min(dates), max(dates)).join(accounts, "account_id", "left_anti")
     # Staged before the write, which replaces the files that the other accounts' rows are read from.
     replace_dates(spark, stage(spark, others.unionByName(rows.select(*schemas.FEATURE_COLUMNS))), table, dates)
 
@@ -84,7 +85,7 @@ def bring_up_to_date(
     values, null if removed. Only dates with changes are rewritten. Without ``first`` there is no earliest date.
     """
     after = stage(spark, rows.select(*schemas.FEATURE_COLUMNS))
-    before = current_rows(spark, table, [first or dt.date.min, last]).join(accounts, "account_id", "left_semi")
+    before = current_rows(spark, table, first, last).join(accounts, "account_id", "left_semi")
     key, packed = ["account_id", PARTITION], F.struct(*schemas.FEATURE_VALUE_COLUMNS)
     both = before.select(*key, packed.alias("old")).join(after.select(*key, packed.alias("new")), key, "full")
     change = (

@@ -227,6 +227,12 @@ def run_duplicate_transactions(spark: SparkSession, tables_dir: str) -> DataFram
     return quality.duplicate_transactions(tables.read_transactions(spark, tables_dir))
 
 
+def run_amount_signs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How amounts are signed per transaction class and side."""
+    txns, _, lookup = tables.read_inputs(spark, tables_dir)
+    return quality.amount_signs(txns, lookup)
+
+
 def run_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per load day, postings that arrived late and the earliest date they can change."""
     return quality.late_arrivals(tables.read_transactions(spark, tables_dir))

@@ -1,13 +1,14 @@
 """Keep daily feature rows current while transaction files arrive, late rows included.
 
 Each micro-batch of arriving postings is (1) landed into a transaction table partitioned by
-(transaction_date, batch_id), replacing its own batch partitions so a redelivered batch changes
-nothing, and (2) used to find the closed end dates it can change: a posting dated d can change end
-dates d .. d + 96. For the batch's accounts, those dates are recomputed by the one-pass replay over
-everything landed so far and replaced in the feature table, empty results included; other accounts' rows
-can't have changed and stay. Progress is checkpointed by Structured
-Streaming, so a restart resumes after the last committed batch and a half-done batch is redone whole.
-No state store or watermark is needed: the landed table is the state.
+(transaction_date, batch_id), replacing its own batch partitions so that a batch delivered again changes nothing,
+and (2) brought into a table of account-day totals: those of the batch's own dates are computed anew from the
+landed postings, copies removed. A posting dated d can change the closed end dates d .. d + 96. For the batch's
+accounts, those dates are recomputed from the totals and replaced in the feature table, empty results included;
+other accounts' rows can't have changed and stay. Raw postings of the lookback are not read again.
+
+Progress is checkpointed by Structured Streaming: a restart resumes after the last committed batch and a
+half-done batch is redone whole. No state store or watermark is needed.
 """
 
 from __future__ import annotations
@@ -20,35 +21,44 @@ from pyspark.sql import types as T
 
 from firstweek import profiles, schemas
 from firstweek.functions.columns import as_date
-from firstweek.plans import feature_table, replay
+from firstweek.operators import prepare, weeks
+from firstweek.plans import feature_table, jobs, replay
 from firstweek.sources.landing import ANY_AGE
 
 BATCH = "batch_id"
 
 
+#: Totals of an account's qualifying postings of one date, copies removed.
+DAYS = T.StructType(
+    [T.StructField("account_id", T.LongType())]
+    + [T.StructField(c, T.DecimalType(28, 2) if c.startswith("purchase") else T.LongType()) for c in weeks.TOTAL_COLUMNS]
+    + [T.StructField("posting_rows", T.LongType()), T.StructField("transaction_date", T.DateType())]
+)
+
+
 def read_landed_batches(spark: SparkSession, landed: str) -> DataFrame:
     """All postings landed so far, in the declared transaction schema."""
     schema = T.StructType(list(schemas.TRANSACTIONS.fields) + [T.StructField(BATCH, T.LongType())])
     return spark.read.schema(schema).parquet(landed).select(*schemas.TRANSACTIONS.fieldNames())
 
 
-def _touched_ends(batch: DataFrame, first_end: dt.date, closed_end: dt.date) -> list[dt.date]:
-    """Closed end dates first_end..closed_end that a batch's posting dates can change."""
-    dates = (
-        batch.where(F.col("transaction_date").isNotNull())
-        .select("transaction_date")
-        .where(F.col("transaction_date") <= F.lit(closed_end))
-        .where(F.col("transaction_date") >= F.lit(first_end - dt.timedelta(days=profiles.LOOKBACK_DAYS)))
-        .distinct()
-    )
+def _replace_partitions(rows: DataFrame, folder: str, *columns: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(folder)
+
+
+def _update_days(spark: SparkSession, landed: str, days: str, dates: list[dt.date], lookup: DataFrame) -> None:
+    """Compute the account-day totals of ``dates`` anew from the landed postings."""
+    postings = read_landed_batches(spark, landed).where(F.col("transaction_date").isin(dates))
+    totals = jobs.qualifying_days(prepare.standardize(postings), lookup, profiles.DAILY)
+    _replace_partitions(totals.select(*DAYS.fieldNames()), days, "transaction_date")
+
+
+def _touched_ends(dates: list[dt.date], first_end: dt.date, closed_end: dt.date) -> list[dt.date]:
+    """Closed end dates first_end..closed_end that postings of ``dates`` can change."""
     touched = set()
-    for row in dates.collect():  # distinct posting dates of one batch: bounded by the calendar
-        d = row.transaction_date
-        lo = max(d, first_end)
-        hi = min(d + dt.timedelta(days=profiles.LOOKBACK_DAYS), closed_end)
-        while lo <= hi:
-            touched.add(lo)
-            lo += dt.timedelta(days=1)
+    for d in dates:
+        lo, hi = max(d, first_end), min(d + dt.timedelta(days=profiles.LOOKBACK_DAYS), closed_end)
+        touched.update(lo + dt.timedelta(days=k) for k in range((hi - lo).days + 1))
     return sorted(touched)
 
 
@@ -61,25 +71,30 @@ def make_batch_handler(
     first_end,
     closed_end,
 ):
-    """foreachBatch function that lands a batch and restates the closed dates it touches."""
+    """foreachBatch function that lands a batch and restates the closed dates it touches.
+
+    Account-day totals are kept in a folder beside ``landed``. Refused if the table's backfill owns ``first_end``.
+    """
     first = as_date(first_end)
     closed = as_date(closed_end)
+    days = f"{landed.rstrip('/')}-days"
+    feature_table.check_day(feature_table.read_cutover(spark, table), first + dt.timedelta(days=profiles.REPORTING_LAG_DAYS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("transaction_date", BATCH)
-            .parquet(landed)
-        )
-        ends = _touched_ends(batch, first, closed)
+        _replace_partitions(batch.withColumn(BATCH, F.lit(batch_id).cast("long")), landed, "transaction_date", BATCH)
+        found = batch.where("transaction_date IS NOT NULL").select("transaction_date").distinct().collect()
+        dates = sorted(r[0] for r in found)  # the dates of one batch: bounded by the calendar
+        if dates:
+            _update_days(spark, landed, days, dates, lookup)
+        ends = _touched_ends(dates, first, closed)
         if not ends:
             return
-        txns = read_landed_batches(spark, landed)
         arrived = feature_table.stage(spark, batch.select("account_id").distinct())
-        rows = replay.replay_ends(txns, accounts, lookup, ends[0], ends[-1], only=arrived)
-        feature_table.replace_accounts(spark, rows, table, arrived, ends)
+        totals = prepare.between_dates(
+            spark.read.schema(DAYS).parquet(days), ends[0] - dt.timedelta(days=profiles.LOOKBACK_DAYS), ends[-1]
+        )
+        totals = weeks.account_days(totals.join(arrived, "account_id", "left_semi"), accounts, distinct_accounts=True)
+        feature_table.replace_accounts(spark, replay.replay_from_days(totals, ends[0], ends[-1]), table, arrived, ends)
 
     return handle
 

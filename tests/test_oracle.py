@@ -39,6 +39,7 @@ RUNS = {
     "repeated_account_rows": runs.run_repeated_account_rows,
     "unusable_transactions": runs.run_unusable_transactions,
     "duplicate_transactions": runs.run_duplicate_transactions,
+    "amount_signs": runs.run_amount_signs,
     "late_arrivals": runs.run_late_arrivals,
     "preopen_activity_accounts": runs.run_preopen_activity_accounts,
     "coerce_dates": runs.run_coerce_dates,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from firstweek.plans import jobs, replay
+from firstweek.plans import jobs, replay, runs
 from firstweek.sources import tables
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas")
@@ -48,6 +48,22 @@ def test_replay_plan(spark, data_dir):
     assert "GreaterThanOrEqual(transaction_date" in plan
 
 
+def test_extract_checks_pick_postings_before_any_shuffle(spark, data_dir):
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    for run in (runs.run_qa_extract_reconcile, runs.run_qa_feature_check):
+        lines = _plan(run(spark, tables_dir)).splitlines()
+        scan = next(i for i, line in enumerate(lines) if "card_transactions.parquet" in line)
+        depth = lambda i: len(lines[i]) - len(lines[i].lstrip(" :+-*()0123456789"))
+        above = [lines[i] for i in range(scan) if depth(i) < min(depth(k) for k in range(i + 1, scan + 1))]
+        steps = [line for line in reversed(above) if "Exchange" in line or "LeftSemi" in line]
+        assert "LeftSemi" in steps[0]
+
+
+def test_rule_effects_read_postings_twice(spark, data_dir):
+    plan = _plan(runs.run_feature_rule_effects(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.count("card_transactions.parquet") == 2
+
+
 def test_lookup_is_broadcast(spark, data_dir):
     plan = _plan(jobs.history_features(*_inputs(spark, data_dir)))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan

@@ -69,6 +69,15 @@ def test_decrypt_round_trip(spark):
     assert [r.value for r in out] == [n.strip() if n is not None else None for n in names]
 
 
+def test_damaged_values_do_not_stop_others(spark):
+    good = spark.createDataFrame([("one",), (None,)], "value string").select(crypto.encrypt_value(F.col("value"), KEY).alias("value"))
+    # made up: no base64, a part of a block, and a block that this key turns into no text
+    bad = spark.createDataFrame([("!!",), ("abcd",), ("AAAAAAAAAAAAAAAAAAAAAA==",)], "value string")
+    both = good.unionByName(bad)
+    assert [r[0] for r in crypto.decrypt_columns(both, ["value"], KEY).collect()] == ["one", None, None, None, None]
+    assert [tuple(r) for r in crypto.damaged_values(both, ["value"], KEY).collect()] == [("value", 3)]
+
+
 def test_decrypt_rejects_bad_key_length():
     with pytest.raises(ValueError):
         crypto.decrypt_value(F.col("v"), b"short")
@@ -94,6 +103,20 @@ def test_jdbc_read_is_exact_for_any_slicing(spark):
     assert normalized(back.collect()) == want
 
 
+def test_jdbc_slices_are_even_despite_far_off_ids(spark):
+    url, props = _derby()
+    ids = [k * 7 for k in range(4000)] + [5] * 1500 + [-(10**12), 10**17]
+    keys = spark.createDataFrame([(i,) for i in ids] + [(None,)], "account_id long")
+    jdbc.write_table_jdbc(keys, url, "keys", props)
+    schema = keys.schema
+    back = jdbc.read_table_jdbc(spark, url, "keys", schema, props, num_partitions=8)
+    assert sorted(r[0] for r in back.collect() if r[0] is not None) == sorted(ids)
+    sizes = [r[0] for r in back.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert sum(sizes) == len(ids) + 1 and len(sizes) >= 7
+    # The value with 1,500 rows can't be split; the others are a slice's size at most, but for the slack.
+    assert max(sizes) < 1600 and sorted(sizes)[-2] <= len(ids) / 8 * 1.25
+
+
 def test_jdbc_append_needs_a_name_and_appends(spark):
     url, props = _derby()
     df = spark.createDataFrame([(1, Decimal("1.00"))], "account_id bigint, v decimal(18,2)")
@@ -119,6 +142,45 @@ def test_landing_takes_each_file_once(spark, scratch):
     assert normalized(landing.read_landed(spark, table).collect()) == normalized(txns.collect())
 
 
+def test_compacted_table_keeps_rows_and_known_files(spark, scratch):
+    import golden
+
+    txns, _, _ = golden.frames(spark)
+    txns = txns.unionByName(txns.limit(3)).unionByName(txns.limit(2).withColumn("transaction_date", F.lit(None).cast("date")))
+    source, table, ck = f"{scratch}/in", f"{scratch}/landed", f"{scratch}/ck"
+    for k in range(4):
+        txns.where(F.pmod(F.xxhash64("transaction_id", "account_id"), F.lit(4)) == k).repartition(2).write.parquet(f"{source}/{k}")
+    landing.land_files(spark, source, table, ck, max_files_per_batch=3)
+    want = normalized(txns.collect())
+    assert normalized(landing.read_landed(spark, table).collect()) == want
+    dates = {r[0]: r[1] for r in txns.groupBy("transaction_date").count().collect()}
+    for max_rows in (2, 2, 1000):
+        landing.compact(spark, table, max_rows)
+        assert normalized(landing.read_landed(spark, table).collect()) == want
+        files = {r[0]: (r[1], r[2]) for r in landing.files_by_date(spark, table).collect()}
+        assert files == {d: (n, -(-n // max_rows)) for d, n in dates.items()}
+    landing.land_files(spark, source, table, ck)  # files landed before the merge stay known
+    assert normalized(landing.read_landed(spark, table).collect()) == want
+    txns.limit(5).write.parquet(f"{source}/new")
+    landing.land_files(spark, source, table, ck)
+    assert landing.read_landed(spark, table).count() == sum(want.values()) + 5
+    assert landing.unused_folders(spark, table)
+
+
+def test_csv_of_another_program(spark, scratch):
+    import csv
+    import os
+
+    rows = [("1", 'the ""big"" "one", new', "a\nb"), ("2", '"', "x,\"\n\",y"), ("3", "back\\slash\\", "é ")]
+    os.makedirs(f"{scratch}/csv")
+    with open(f"{scratch}/csv/rows.csv", "w", newline="", encoding="utf-8") as f:
+        csv.writer(f, lineterminator="\n").writerows([("a", "b", "c"), *rows])
+    back = csv_files.read_csv_text(spark, f"{scratch}/csv")
+    assert [tuple(r) for r in back.orderBy("a").collect()] == rows
+    csv_files.write_csv(back, f"{scratch}/again")
+    assert sorted(tuple(r) for r in csv_files.read_csv_text(spark, f"{scratch}/again").collect()) == rows
+
+
 def test_coerce_dates_named_columns_only(spark):
     from firstweek.operators.prepare import coerce_dates, date_like_columns
 
