@@ -4,7 +4,10 @@ A vocabulary gives every piece a score, and a text is encoded as the pieces with
 texts are cut into chunks at fixed places. A piece may cross a cut, so each chunk yields a matrix: the best
 score for every number of characters that the piece before takes from the chunk (row) and that its own last
 piece takes from the next one (column). Such matrices combine associatively by (max, +), which gives the
-best state at every cut; then each chunk finds its own pieces.
+best totals at every cut; then each chunk finds its own pieces.
+
+Of equally good encodings, the one with the longest last piece is taken, then with the longest piece before it,
+and so on. Chunks follow the same rule, so a text's ids don't depend on where it is cut.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -76,11 +80,16 @@ class Codec:
         crossing = any(" " in p.lstrip(" ") or len(p) > 1 and "\n" in p for p in self.ids)
         self.segment = re.compile(r"[\s\S]+" if crossing else r"\n| +[^ \n]*|[^ \n]+")
         self.known: dict[str, tuple[bytes, int]] = {}
+        self.pieces = pa.array(self.bytes_of, pa.large_binary())
+
+    def _search(self, text: str, start: int, end: int, entering: list[int] = [0]) -> tuple[list[int], list[int]]:
+        """Best totals from ``start`` to each later place, by pieces that begin before ``end``; and their last pieces' begins.
 
-    def _search(self, text: str, start: int, end: int) -> tuple[list[int], list[int]]:
-        """Best totals from ``start`` to each later place, by pieces that begin before ``end``; and their last pieces' begins."""
+        ``entering`` has the best totals at ``start`` and the places after it by pieces that begin earlier. A
+        place that is best reached by such a piece has no begin (-1).
+        """
         size = min(len(text), end + self.longest - 1) - start
-        total, begin = [0] + [_NEVER] * size, [0] * (size + 1)
+        total, begin = (entering + [_NEVER] * (size + 1))[: size + 1], [-1] * (size + 1)
         score_of, text = self.scores.get, text[start : start + size]
         for i in range(end - start):
             here = total[i]
@@ -101,19 +110,20 @@ class Codec:
                 score = score_of(text[i:j])
         return total, begin
 
-    def _pieces(self, text: str, start: int, begin: list[int], end: int) -> bytes:
+    def _pieces(self, text: str, start: int, begin: list[int], end: int) -> tuple[bytes, int]:
+        """The packed ids up to ``end``, and how far behind ``start`` the first of these pieces begins."""
         found, size = [], end - start
-        while size:
+        while begin[size] >= 0:
             piece = text[start + begin[size] : start + size]
             found.append(self.packed.get(piece) or b"".join([self.packed_bytes[b] for b in piece.encode()]))
             size = begin[size]
-        return b"".join(reversed(found))
+        return b"".join(reversed(found)), size
 
     def _segment(self, segment: str) -> tuple[bytes, int]:
         """Packed ids and total score of a segment."""
         if (found := self.known.get(segment)) is None:
             total, begin = self._search(segment, 0, len(segment))
-            found = self._pieces(segment, 0, begin, len(segment)), total[len(segment)]
+            found = self._pieces(segment, 0, begin, len(segment))[0], total[len(segment)]
             if len(segment) <= _REMEMBERED_CHARS:
                 if len(self.known) >= _REMEMBERED:
                     self.known.clear()
@@ -125,19 +135,26 @@ class Codec:
         known, segment = self.known, self._segment
         return b"".join([(known.get(s) or segment(s))[0] for s in self.segment.findall(" " + text)]) if text else b""
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids.tolist()))[1:].decode(errors="replace")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of a column of id lists."""
+        offsets, pieces = ids.offsets.cast(pa.int64()), self.pieces.take(ids.values)
+        joined = pc.binary_join(pa.LargeListArray.from_arrays(offsets, pieces), pa.scalar(b"", pa.large_binary()))
+        texts = pc.binary_slice(joined, 1)
+        try:
+            texts = texts.cast(pa.large_string())
+        except pa.ArrowInvalid:  # ids that stand for no valid text
+            texts = pa.array([t.decode(errors="replace") for t in texts.to_pylist()], pa.large_string())
+        return pc.if_else(ids.is_valid(), texts, pa.scalar(None, pa.large_string())).cast(pa.string())
 
     # --- chunks: ``text`` goes on behind the chunk's ``size`` characters as far as a piece may reach ---
 
+    def is_free(self, text: str, at: int) -> bool:
+        """Whether no piece crosses this place."""
+        return at == len(text) or self.segment.pattern[0] == "\\" and ("\n" in text[at - 1 : at + 1] or text[at] == " " != text[at - 1])
+
     def _last_cut(self, text: str, start: int, size: int) -> int:
         """The last place from ``start`` to ``size`` that no piece crosses, or ``start``."""
-        for at in range(size, start, -1):
-            if at == len(text) or self.segment.pattern[0] == "\\" and (
-                "\n" in text[at - 1 : at + 1] or text[at] == " " != text[at - 1]
-            ):
-                return at
-        return start
+        return next((at for at in range(size, start, -1) if self.is_free(text, at)), start)
 
     def transfer(self, text: str, size: int) -> np.ndarray:
         """The chunk's matrix of best totals by characters taken from it and from the next chunk."""
@@ -145,7 +162,7 @@ class Codec:
         matrix = np.full((width, width), _NEVER, np.int64)
         cut = self._last_cut(text, min(width, size), size)
         tail = self._search(text, cut, size)[0][size - cut :]
-        crossed = cut > min(width, size) or cut == size  # every way through the chunk meets at the cut
+        crossed = self.is_free(text, cut)  # every way through the chunk meets at the cut
         inner = [m.start() for m in self.segment.finditer(text, min(width, size), cut)][1:2] if crossed else []
         first = inner[0] if inner else cut
         middle = sum(self._segment(s)[1] for s in self.segment.findall(text, first, cut))
@@ -158,13 +175,28 @@ class Codec:
                 matrix[taken, : len(row)] = row
         return matrix
 
-    def encode_chunk(self, text: str, size: int, taken: int, crossing: int) -> bytes:
-        """The chunk's ids, without ``taken`` characters at its start and with ``crossing`` behind its end."""
-        cut = self._last_cut(text, taken, size) if taken < size else taken
-        found = [self._segment(s)[0] for s in self.segment.findall(text, taken, cut)]
-        if cut < size:
-            found.append(self._pieces(text, cut, self._search(text, cut, size)[1], size + crossing))
-        return b"".join(found)
+    def encode_chunk(self, text: str, size: int, entering: list[int]) -> list[dict]:
+        """The chunk's ids for each number of characters that its last piece may take from the next chunk (``leave``).
+
+        ``entering`` has the best totals at the chunk's start by characters taken from it. ``taken`` says which
+        of them the ids go on from.
+        """
+        reached = max(t for t, total in enumerate(entering) if total != _NEVER)
+        first = next((at for at in range(reached, size + 1) if at and self.is_free(text, at)), None) if reached else 0
+        if first is None:
+            last, ids, taken = 0, b"", None
+            total, begin = self._search(text, 0, size, entering)
+        else:
+            ids, taken = self._pieces(text, 0, self._search(text, 0, first, entering)[1], first) if first else (b"", 0)
+            last = self._last_cut(text, first, size)
+            ids += b"".join([self._segment(s)[0] for s in self.segment.findall(text, first, last)])
+            total, begin = self._search(text, last, size)
+        found = []
+        for leave in range(len(total) - (size - last)):
+            if total[size - last + leave] != _NEVER:
+                tail, start = self._pieces(text, last, begin, size + leave)
+                found.append({"leave": leave, "taken": start if taken is None else taken, "ids": ids + tail})
+        return found
 
 
 def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -172,21 +204,35 @@ def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a[:, :, None] + b[None, :, :]).max(axis=1), _NEVER)
 
 
-def cut_states(matrices: list[np.ndarray]) -> list[int]:
-    """Characters that a piece takes across each cut of the best encoding, the text's start and end included."""
+def cut_totals(matrices: list[np.ndarray]) -> list[list[int]]:
+    """For each chunk, the best totals at its start by characters that a piece takes from it.
+
+    Matrices are combined in pairs, level by level, and the totals then handed down to every cut.
+    """
     levels = [matrices]
     while len(levels[-1]) > 1:
         below = levels[-1]
         levels.append([combine(*below[i : i + 2]) if i + 1 < len(below) else below[i] for i in range(0, len(below), 2)])
-    states = [0, 0]
+    totals = [np.array([0] + [_NEVER] * (len(matrices[0]) - 1))]
     for below in reversed(levels[:-1]):
-        finer = [states[0]]
-        for i, leave in enumerate(states[1:]):
+        finer = []
+        for i, start in enumerate(totals):
+            finer.append(start)
             if 2 * i + 1 < len(below):
-                finer.append(int((below[2 * i][states[i]] + below[2 * i + 1][:, leave]).argmax()))
-            finer.append(leave)
-        states = finer
-    return states
+                finer.append(np.maximum((start[:, None] + below[2 * i]).max(axis=0), _NEVER))
+        totals = finer
+    # Only differences count, and small numbers stay far from ``_NEVER``.
+    return [np.where(t > _NEVER // 2, t - t.max(), _NEVER).tolist() for t in totals]
+
+
+def join_chunks(chunks: list[list[dict]]) -> bytes:
+    """The ids of a text from those of its chunks: the last chunk's end says how the one before must end, and so on."""
+    found, leave = [], 0
+    for chunk in reversed(chunks):
+        way = next(w for w in chunk if w["leave"] == leave)
+        found.append(way["ids"])
+        leave = way["taken"]
+    return b"".join(reversed(found))
 
 
 @lru_cache(maxsize=2)
@@ -217,16 +263,23 @@ def _cut(text: Column, model: bytes, chunk_chars: int) -> Column:
 
     @F.arrow_udf(returnType="array<struct<chunk:int,size:int,part:string>>")
     def cut(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reach = _codec(model).longest - 1
+        codec = _codec(model)
+        reach = codec.longest - 1
         kind = pa.list_(pa.struct([("chunk", pa.int32()), ("size", pa.int32()), ("part", pa.string())]))
         for column in columns:
             rows = []
             for text in common.values(column):
-                text = " " + text
-                # The last chunk takes a short rest along, so that no piece spans a whole chunk.
-                starts = list(range(0, max(1, len(text) - reach), chunk_chars))
-                ends = starts[1:] + [len(text)]
-                rows.append([{"chunk": k, "size": b - a, "part": text[a : b + reach]} for k, (a, b) in enumerate(zip(starts, ends))])
+                text, parts, start = " " + text, [], 0
+                while start < len(text) or not parts:
+                    # Cut where no piece crosses, if such a place is near. The last chunk takes a short rest
+                    # along, so that no piece spans a whole chunk.
+                    end = min(start + chunk_chars, len(text))
+                    near = max(end - 1_000, start + reach)
+                    end = next((at for at in range(end, near, -1) if codec.is_free(text, at)), end)
+                    end = len(text) if len(text) - end < reach else end
+                    parts.append({"chunk": len(parts), "size": end - start, "part": text[start : end + reach]})
+                    start = end
+                rows.append(parts)
             yield pa.array(rows, kind)
 
     return cut(text)
@@ -241,29 +294,34 @@ def _encode_long(texts: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
         for parts, sizes in columns:
             yield pa.array([codec.transfer(p, n).tobytes() for p, n in zip(common.values(parts), common.values(sizes))], pa.binary())
 
-    @F.arrow_udf(returnType="array<int>")
-    def states(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf(returnType="array<array<long>>")
+    def totals(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         width = _codec(model).longest
         for column in columns:
-            found = [cut_states([np.frombuffer(m, np.int64).reshape(width, width) for m in row]) for row in common.values(column)]
-            yield pa.array(found, pa.list_(pa.int32()))
+            found = [cut_totals([np.frombuffer(m, np.int64).reshape(width, width) for m in row]) for row in common.values(column)]
+            yield pa.array(found, pa.list_(pa.list_(pa.int64())))
 
-    @F.arrow_udf(returnType="array<int>")
+    @F.arrow_udf(returnType="array<struct<leave:int,taken:int,ids:binary>>")
     def encode(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         codec = _codec(model)
+        kind = pa.list_(pa.struct([("leave", pa.int32()), ("taken", pa.int32()), ("ids", pa.binary())]))
         for arrays in columns:
-            yield _id_lists([codec.encode_chunk(*row) for row in zip(*map(common.values, arrays))])
+            yield pa.array([codec.encode_chunk(*row) for row in zip(*map(common.values, arrays))], kind)
+
+    @F.arrow_udf(returnType="array<int>")
+    def join(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            yield _id_lists([join_chunks(chunks) for row in column for chunks in [row.as_py()]])
 
     chunks = texts.select("h1", "h2", F.explode(_cut(F.col("text"), model, chunk_chars)).alias("c")).select("h1", "h2", "c.*")
     chunks = common.staged(chunks.dropDuplicates(["h1", "h2", "chunk"]), "chunks")
     in_order = lambda value: F.transform(F.array_sort(F.collect_list(F.struct("chunk", value))), lambda x: x[value])
     # A text has at most 2^31 bytes, so a few megabytes of matrices.
     matrices = chunks.select("h1", "h2", "chunk", transfer("part", "size").alias("matrix")).groupBy("h1", "h2")
-    cuts = matrices.agg(in_order("matrix").alias("matrices")).select("h1", "h2", states("matrices").alias("states"))
+    cuts = matrices.agg(in_order("matrix").alias("matrices")).select("h1", "h2", totals("matrices").alias("totals"))
     placed = chunks.join(cuts, ["h1", "h2"])
-    taken, crossing = F.get("states", F.col("chunk")), F.get("states", F.col("chunk") + 1)
-    ids = placed.select("h1", "h2", "chunk", encode("part", "size", taken, crossing).alias("ids"))
-    return ids.groupBy("h1", "h2").agg(F.flatten(in_order("ids")).alias("token_ids"))
+    ids = placed.select("h1", "h2", "chunk", encode("part", "size", F.get("totals", F.col("chunk"))).alias("ids"))
+    return ids.groupBy("h1", "h2").agg(in_order("ids").alias("chunks")).select("h1", "h2", join("chunks").alias("token_ids"))
 
 
 def encode_texts(docs: DataFrame, model_file: str | None = None, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
@@ -271,7 +329,7 @@ def encode_texts(docs: DataFrame, model_file: str | None = None, chunk_chars: in
 
     A missing text has null ids and an empty one none. A column named ``token_ids`` is replaced; other
     columns pass through. Texts longer than ``chunk_chars`` are cut into chunks that separate tasks encode;
-    copies of such a text are encoded once. Of equally good encodings either may be chosen.
+    copies of such a text are encoded once. The ids are the same whatever ``chunk_chars`` is.
     """
     with open(model_file or default_model(), "rb") as file:
         model = file.read()
@@ -294,7 +352,6 @@ def decode_ids(token_ids: Column, model_file: str | None = None) -> Column:
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(model)
         for column in columns:
-            texts = [codec.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in column]
-            yield pa.array(texts, pa.string())
+            yield codec.decode(column)
 
     return decode(token_ids)

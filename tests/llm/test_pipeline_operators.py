@@ -242,6 +242,18 @@ def test_chunks_encode_as_well_as_whole_texts(spark, codec, chunk_chars):
             assert total_score(codec, row["token_ids"]) == total_score(codec, whole)
 
 
+@pytest.mark.parametrize("chunk_chars", [17, 97, 1_200])
+def test_ids_do_not_depend_on_chunks(spark, codec, chunk_chars):
+    rng = random.Random(8)
+    words = ["the", "other", "aaaa", "banana", "nnn", "Straße", "日本", "\n", "  ", "=====", "in"]
+    texts = [*ODD_TEXTS, "a" * 3_000, "ab" * 900, "=" * 2_500 + " end", "x" + " " * 1_500, "\n" * 400]
+    texts += ["".join(rng.choice(words) + rng.choice(["", " "]) for _ in range(400)) for _ in range(12)]
+    encoded = sentencepiece_codec.encode_texts(docs_of(spark, texts), chunk_chars=chunk_chars).collect()
+    assert len(encoded) == len(texts)
+    for row in encoded:
+        assert row["token_ids"] == np.frombuffer(codec.encode(row["text"]), np.int32).tolist()
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     rng = random.Random(1)
     vocabulary = {"en": "the and of that with from this", "de": "der und die nicht mit eine zwischen", "fr": "le est une dans pour avec être"}
