@@ -25,7 +25,7 @@ from firstweek.llm.components import connected_components
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 #: Shingles in at least this many of the texts that a task counts together are reported as frequent.
-FREQUENT = 3
+FREQUENT = 2
 #: Frequent shingles that every task knows, the most frequent first. Others count as rare; results don't depend on it.
 MAX_FREQUENT = 1 << 20
 #: Shingles that a task gathers before it hands them on.
@@ -33,7 +33,7 @@ _GATHERED = 1 << 21
 #: Shingles of a group that are compared in one piece. Larger groups are cut into pieces.
 PIECE = 1 << 18
 #: Sets that share a shingle are paired one by one if they are no more than this; larger crowds are all looked at.
-CROWD = 16
+CROWD = 32
 _UNIT = ["group", "low", "high"]
 
 
@@ -61,7 +61,8 @@ def _shingles(text: bytes | None, size: int, hashes: _WordHashes) -> np.ndarray:
     total ^= total >> np.uint64(32)
     total *= np.uint64(0xD6E8FEB86659FD93)
     total ^= total >> np.uint64(29)
-    return np.unique(total)
+    total.sort()
+    return total[np.concatenate([[True], total[1:] != total[:-1]])]
 
 
 def _key(shingles: np.ndarray) -> int:
@@ -106,12 +107,22 @@ def _frequent_shingles(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return shingles.view(np.uint64)[order], n[order]
 
 
-def _rare_first(shingles: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    if not len(known):
-        return shingles
-    at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-    n = np.where(known[at] == shingles, counts[at], 0)
-    return shingles[np.argsort(n, kind="stable")] if n.any() else shingles
+class _RareFirst:
+    """Puts shingles in ascending order of frequency, then of value."""
+
+    def __init__(self, known: np.ndarray, counts: np.ndarray):
+        self.known, self.counts = known, counts
+        self.maybe = np.zeros(1 << 24, bool)  # spares most rare shingles the search
+        self.maybe[known & np.uint64(0xFFFFFF)] = True
+
+    def __call__(self, shingles: np.ndarray) -> np.ndarray:
+        maybe = np.flatnonzero(self.maybe[shingles & np.uint64(0xFFFFFF)])
+        if not len(maybe):
+            return shingles
+        at = np.minimum(np.searchsorted(self.known, shingles[maybe]), len(self.known) - 1)
+        n = np.zeros(len(shingles), np.int64)
+        n[maybe] = np.where(self.known[at] == shingles[maybe], self.counts[at], 0)
+        return shingles[np.argsort(n, kind="stable")]
 
 
 def _first_shingles(size: int, percent: int, known: np.ndarray, counts: np.ndarray):
@@ -123,6 +134,7 @@ def _first_shingles(size: int, percent: int, known: np.ndarray, counts: np.ndarr
             keys = np.repeat(np.array([k for _, k in waiting], np.int64), [len(s) for s, _ in waiting])
             return pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(keys)], ["shingle", "key"])
 
+        rare_first = _RareFirst(known, counts)
         hashes, seen, waiting, total = _WordHashes(), set(), [], 0
         for batch in batches:
             for text in texts_as_bytes(batch.column("text")):
@@ -130,7 +142,7 @@ def _first_shingles(size: int, percent: int, known: np.ndarray, counts: np.ndarr
                 if not len(found) or (key := _key(found)) in seen:
                     continue
                 seen.add(key)
-                part = _rare_first(found, known, counts)[: len(found) - -(-percent * len(found) // 100) + 1]
+                part = rare_first(found)[: len(found) - -(-percent * len(found) // 100) + 1]
                 waiting.append((part, key))
                 total += len(part)
                 if total > _GATHERED:

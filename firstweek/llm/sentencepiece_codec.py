@@ -137,9 +137,10 @@ class Codec:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts of a column of id lists."""
-        offsets, pieces = ids.offsets.cast(pa.int64()), self.pieces.take(ids.values)
-        joined = pc.binary_join(pa.LargeListArray.from_arrays(offsets, pieces), pa.scalar(b"", pa.large_binary()))
-        texts = pc.binary_slice(joined, 1)
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        lists = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), self.pieces.take(ids.flatten()))
+        joined = pc.binary_join(lists, pa.scalar(b"", pa.large_binary()))
+        texts = pc.binary_replace_slice(joined, 0, 1, b"")
         try:
             texts = texts.cast(pa.large_string())
         except pa.ArrowInvalid:  # ids that stand for no valid text
