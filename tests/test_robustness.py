@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from dataclasses import replace
 
 import golden
@@ -40,10 +41,15 @@ def test_key_stays_out_of_plans(spark):
 
 def test_ranges_hold_similar_numbers_of_rows(spark):
     ids = spark.createDataFrame([(i,) for i in [*range(1_000), 10**12, None]], "account_id long")
-    conditions = jdbc.balanced_predicates(ids, "account_id", 8, quote="`")
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    jdbc.write_table_jdbc(ids, url, "ids", props)
+    jdbc.write_table_jdbc(ids.limit(0), url, "no_ids", props)
+    starts = lambda table: jdbc.balanced_starts(spark, url, table, "account_id", 8, props)
+    conditions = jdbc.range_predicates(starts("ids"), "account_id", quote="`")
     sizes = [ids.where(c).count() for c in conditions]
     assert sum(sizes) == 1_002 and len(sizes) == 8 and max(sizes) < 200
-    assert jdbc.balanced_predicates(ids.limit(0), "account_id", 8) == ["1 = 1"]
+    assert jdbc.range_predicates(starts("no_ids"), "account_id") == ["1 = 1"]
 
 
 def test_load_days_do_not_depend_on_the_time_zone(spark, data_dir):
