@@ -15,8 +15,9 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,9 @@ from firstweek.llm import common
 CHUNK_CHARS = 32_768
 MODEL_FILE = "piece_bpe_32k.model"
 #: Segments whose pieces a task remembers, and how long they may be.
-_REMEMBERED, _REMEMBERED_CHARS = 300_000, 40
+_REMEMBERED, _REMEMBERED_CHARS = 500_000, 40
+#: Segments that are encoded at once.
+_AT_ONCE = 1 << 12
 _NEVER = -(1 << 60)
 
 
@@ -44,7 +47,8 @@ class Codec:
     """Encodes and decodes with one vocabulary.
 
     Scores are whole numbers, so totals don't depend on the order of adding. A vocabulary of merges only
-    ranks its pieces; here a piece of rank r scores -1000 ln(r + 10), as its frequency rank suggests.
+    ranks its pieces; here a piece of rank r scores -1000 (ln(r + 10) + 5): as its frequency rank suggests, and
+    a constant for each piece, so that no more pieces are used than merging would give.
     Characters without a piece become byte pieces. As is usual for such vocabularies, a text is encoded
     with a space before it, which decoding takes off again.
     """
@@ -67,7 +71,7 @@ class Codec:
             else:
                 self.bytes_of.append(piece.encode())
                 self.ids[piece] = i
-                self.scores[piece] = -round(1000 * math.log(10 - vocabulary.get_score(i)))
+                self.scores[piece] = -round(1000 * (math.log(10 - vocabulary.get_score(i)) + 5))
         self.packed = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
         self.packed_bytes = [np.int32(i).tobytes() for i in self.byte_ids]
         self.byte_score = -round(2000 * math.log(10 + len(self.bytes_of)))
@@ -79,8 +83,18 @@ class Codec:
         # a line break.
         crossing = any(" " in p.lstrip(" ") or len(p) > 1 and "\n" in p for p in self.ids)
         self.segment = re.compile(r"[\s\S]+" if crossing else r"\n| +[^ \n]*|[^ \n]+")
-        self.known: dict[str, tuple[bytes, int]] = {}
+        self.known: dict[str, bytes] = {}
         self.pieces = pa.array(self.bytes_of, pa.large_binary())
+        self.score_of_id = np.full(len(self.bytes_of), self.byte_score, np.int64)
+        for piece, i in self.ids.items():
+            self.score_of_id[i] = self.scores[piece]
+        # Beginnings of pieces by number, 0 for none. A step leads from one and a further character to the next.
+        number = {beginning: n for n, beginning in enumerate(self.scores, 1)}
+        steps = sorted((number.get(b[:-1], 0) << 21 | ord(b[-1]), n) for b, n in number.items())
+        self.steps, self.leads_to = np.array(steps, np.int64).reshape(-1, 2).T.copy()
+        # The last four numbers stand for characters of 1 to 4 bytes without a piece.
+        self.number_score = np.array([_NEVER, *self.scores.values(), *[self.byte_score * n for n in (1, 2, 3, 4)]], np.int64)
+        self.number_id = np.array([-1, *[self.ids.get(b, -1) for b in self.scores], -1, -1, -1, -1], np.int32)
 
     def _search(self, text: str, start: int, end: int, entering: list[int] = [0]) -> tuple[list[int], list[int]]:
         """Best totals from ``start`` to each later place, by pieces that begin before ``end``; and their last pieces' begins.
@@ -119,21 +133,76 @@ class Codec:
             size = begin[size]
         return b"".join(reversed(found)), size
 
-    def _segment(self, segment: str) -> tuple[bytes, int]:
-        """Packed ids and total score of a segment."""
-        if (found := self.known.get(segment)) is None:
-            total, begin = self._search(segment, 0, len(segment))
-            found = self._pieces(segment, 0, begin, len(segment))[0], total[len(segment)]
-            if len(segment) <= _REMEMBERED_CHARS:
-                if len(self.known) >= _REMEMBERED:
-                    self.known.clear()
-                self.known[segment] = found
-        return found
+    def _segment(self, segment: str) -> bytes:
+        """Packed ids of a segment."""
+        return self._pieces(segment, 0, self._search(segment, 0, len(segment))[1], len(segment))[0]
+
+    def _segments(self, segments: list[str]) -> bytes:
+        """Packed ids of neighbouring segments."""
+        self.remember(segments)
+        return b"".join([self.known.get(s) or self._segment(s) for s in segments])
+
+    def remember(self, segments: Iterable[str]) -> None:
+        """Encodes the short ones of these segments, unless they are known."""
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
+        new = [s for s in set(segments) - self.known.keys() if len(s) <= _REMEMBERED_CHARS]
+        for start in range(0, len(new), _AT_ONCE):
+            self._encode_together(new[start : start + _AT_ONCE])
+
+    def _encode_together(self, segments: list[str]) -> None:
+        """What ``_segment`` does, for many short segments at once: every step is taken in all of them together."""
+        text = "\0".join(segments) + "\0" * (self.longest + 1)
+        text = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+        sizes = np.fromiter(map(len, segments), np.int64, len(segments))
+        ends = np.cumsum(sizes + 1) - 1
+        # The beginning of a piece, if any, that the characters from each place on are: first one, then two, ...
+        begins = np.zeros((self.longest, len(text)), np.int32)
+        at, number = np.arange(ends[-1]), np.zeros(ends[-1], np.int64)
+        for more in range(self.longest):
+            step = number << 21 | text[at + more]
+            found = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            hit = self.steps[found] == step
+            at, number = at[hit], self.leads_to[found[hit]]
+            begins[more, at] = number
+        n_bytes = 1 + (text > 0x7F) + (text > 0x7FF) + (text > 0xFFFF)
+        begins[0] = np.where(self.number_id[begins[0]] < 0, len(self.number_id) - 5 + n_bytes, begins[0])
+        # Best totals and the length of the last piece, for all segments' first place, then for the second, ...
+        total, last = np.zeros(len(text), np.int64), np.zeros(len(text), np.int64)
+        order = np.argsort(-sizes, kind="stable")
+        starts, falling = (ends - sizes)[order], -sizes[order]
+        for size in range(1, int(sizes.max()) + 1):
+            here = starts[: np.searchsorted(falling, -size, side="right")] + size
+            lengths = np.arange(min(size, self.longest), 0, -1)[:, None]  # of equal totals, the first is taken
+            reached = total[here - lengths] + self.number_score[begins[lengths - 1, here - lengths]]
+            best = reached.argmax(axis=0)
+            total[here], last[here] = reached[best, np.arange(len(here))], lengths[best, 0]
+        used, at = np.zeros(len(text), bool), ends
+        while len(at):
+            used[at] = True
+            at = at - last[at]
+            at = at[last[at] > 0]
+        at = np.flatnonzero(used)
+        first = at - last[at]
+        ids = self.number_id[begins[last[at] - 1, first]]
+        n_ids = np.where(ids < 0, n_bytes[first], 1)
+        spelled = text[first[ids < 0]].astype(np.uint32).tobytes().decode("utf-32-le").encode()
+        ids = np.repeat(ids, n_ids)
+        ids[ids < 0] = np.array(self.byte_ids, np.int32)[np.frombuffer(spelled, np.uint8)]
+        stops = (4 * np.cumsum(n_ids)[np.searchsorted(at, ends)]).tolist()
+        packed = ids.tobytes()
+        self.known.update(zip(segments, [packed[a:b] for a, b in zip([0, *stops], stops)]))
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes | None]:
+        """The ids of whole texts, as packed 32-bit integers; None for None."""
+        cut = [self.segment.findall(" " + text) if text else [] for text in texts]
+        self.remember(chain.from_iterable(cut))
+        known, segment = self.known, self._segment
+        return [None if t is None else b"".join([known.get(s) or segment(s) for s in c]) for t, c in zip(texts, cut)]
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, as packed 32-bit integers."""
-        known, segment = self.known, self._segment
-        return b"".join([(known.get(s) or segment(s))[0] for s in self.segment.findall(" " + text)]) if text else b""
+        return self.encode_all([text])[0]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts of a column of id lists."""
@@ -166,7 +235,7 @@ class Codec:
         crossed = self.is_free(text, cut)  # every way through the chunk meets at the cut
         inner = [m.start() for m in self.segment.finditer(text, min(width, size), cut)][1:2] if crossed else []
         first = inner[0] if inner else cut
-        middle = sum(self._segment(s)[1] for s in self.segment.findall(text, first, cut))
+        middle = int(self.score_of_id[np.frombuffer(self._segments(self.segment.findall(text, first, cut)), np.int32)].sum())
         for taken in range(min(width, size + 1)):
             if crossed:
                 head = self._search(text, taken, first)[0][first - taken]
@@ -190,7 +259,7 @@ class Codec:
         else:
             ids, taken = self._pieces(text, 0, self._search(text, 0, first, entering)[1], first) if first else (b"", 0)
             last = self._last_cut(text, first, size)
-            ids += b"".join([self._segment(s)[0] for s in self.segment.findall(text, first, last)])
+            ids += self._segments(self.segment.findall(text, first, last))
             total, begin = self._search(text, last, size)
         found = []
         for leave in range(len(total) - (size - last)):
@@ -254,7 +323,8 @@ def _encode_short(text: Column, model: bytes) -> Column:
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(model)
         for column in columns:
-            yield _id_lists([None if text is None else codec.encode(text) for text in common.values(column)])
+            slices = (column.slice(start, common.SLICE_ROWS) for start in range(0, len(column), common.SLICE_ROWS))
+            yield _id_lists([ids for part in slices for ids in codec.encode_all(part.to_pylist())])
 
     return encode(text)
 

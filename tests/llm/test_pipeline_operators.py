@@ -227,6 +227,17 @@ def test_encoding_has_the_best_total(codec):
         assert total_score(codec, np.frombuffer(codec.encode(text), np.int32).tolist()) == best[len(padded)]
 
 
+def test_segments_encoded_together_have_the_same_ids_as_alone(codec):
+    rng = random.Random(4)
+    letters = ["a", "e", "n", "t", "h", "ß", "é", "日", "龘", "𝒳", "\0", "=", "1", "the", "ing", " "]
+    segments = {"".join(rng.choice(letters) for _ in range(rng.randint(1, 20))) for _ in range(3_000)}
+    codec.known.clear()
+    codec.remember(segments)
+    short = {s for s in segments if len(s) <= 40}
+    assert codec.known.keys() == short
+    assert all(codec.known[s] == codec._segment(s) for s in short)
+
+
 @pytest.mark.parametrize("chunk_chars", [17, 64, 100_000])
 def test_chunks_encode_as_well_as_whole_texts(spark, codec, chunk_chars):
     texts = ODD_TEXTS + ["".join(ODD_TEXTS), "".join(ODD_TEXTS), None, ""]
