@@ -32,9 +32,9 @@ from firstweek.llm import common
 CHUNK_CHARS = 32_768
 MODEL_FILE = "piece_bpe_32k.model"
 #: Segments whose pieces a task remembers, and how long they may be.
-_REMEMBERED, _REMEMBERED_CHARS = 500_000, 40
-#: Segments that are encoded at once.
-_AT_ONCE = 1 << 12
+_REMEMBERED, _REMEMBERED_CHARS = 200_000, 40
+#: Segments that are encoded at once, and texts that are cut into segments at once.
+_AT_ONCE, _TEXTS_AT_ONCE = 1 << 12, 64
 _NEVER = -(1 << 60)
 
 
@@ -323,7 +323,7 @@ def _encode_short(text: Column, model: bytes) -> Column:
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(model)
         for column in columns:
-            slices = (column.slice(start, common.SLICE_ROWS) for start in range(0, len(column), common.SLICE_ROWS))
+            slices = (column.slice(start, _TEXTS_AT_ONCE) for start in range(0, len(column), _TEXTS_AT_ONCE))
             yield _id_lists([ids for part in slices for ids in codec.encode_all(part.to_pylist())])
 
     return encode(text)
