@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -318,13 +318,18 @@ def _id_lists(packed: list[bytes | None]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids), mask=missing)
 
 
+def _in_parts(column: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """``convert`` applied to a few rows at a time, so that only its results are held for the whole column."""
+    parts = range(0, max(len(column), 1), _TEXTS_AT_ONCE)
+    return pa.concat_arrays([convert(column.slice(start, _TEXTS_AT_ONCE)) for start in parts])
+
+
 def _encode_short(text: Column, model: bytes) -> Column:
     @F.arrow_udf(returnType="array<int>")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(model)
         for column in columns:
-            slices = (column.slice(start, _TEXTS_AT_ONCE) for start in range(0, len(column), _TEXTS_AT_ONCE))
-            yield _id_lists([ids for part in slices for ids in codec.encode_all(part.to_pylist())])
+            yield _in_parts(column, lambda part: _id_lists(codec.encode_all(part.to_pylist())))
 
     return encode(text)
 
@@ -423,6 +428,6 @@ def decode_ids(token_ids: Column, model_file: str | None = None) -> Column:
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(model)
         for column in columns:
-            yield codec.decode(column)
+            yield _in_parts(column, codec.decode)
 
     return decode(token_ids)
