@@ -306,6 +306,23 @@ def test_texts_without_a_known_language_stay(spark, lang):
     assert {r["doc_id"] for r in kept.collect()} == {1, 2}
 
 
+def test_missing_languages_are_filled(spark):
+    english, german = "the and of that with from this " * 9, "der und die nicht mit eine zwischen " * 9
+    rows = [(1, english, "en"), (2, german, "de"), (3, english + "of", None), (4, german + "die", "und"), (5, "12 - 7", "en")]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r["doc_id"]: r["lang"] for r in kept.collect()} == {1: "en", 2: "de", 3: "en", 4: "de"}
+
+
+def test_shared_lines_go_whatever_other_columns_there_are(spark):
+    docs = docs_of(spark, [LINE, LINE, LINE + "\nrest"]).withColumns({"n_lines": F.lit("own"), "rest": F.lit(7), "row": F.lit(8)})
+    for given in (docs, docs.drop("n_chars")):
+        kept = corpus_pipeline.drop_shared_lines(spark, given, "")
+        assert kept.columns == given.columns
+        assert {(r["doc_id"], r["text"], r["n_lines"], r["rest"]) for r in kept.collect()} == {
+            (1, "", "own", 7), (2, "", "own", 7), (3, LINE + "\nrest", "own", 7)
+        }
+
+
 def test_digest_of_kept_text(spark, tmp_path):
     from firstweek.llm import queries
 
