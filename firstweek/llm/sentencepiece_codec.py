@@ -32,7 +32,7 @@ from firstweek.llm import common
 CHUNK_CHARS = 32_768
 MODEL_FILE = "piece_bpe_32k.model"
 #: Segments whose pieces a task remembers, and how long they may be.
-_REMEMBERED, _REMEMBERED_CHARS = 200_000, 40
+_REMEMBERED, _REMEMBERED_CHARS = 50_000, 40
 #: Segments that are encoded at once, and texts that are cut into segments at once.
 _AT_ONCE, _TEXTS_AT_ONCE = 1 << 12, 64
 _NEVER = -(1 << 60)
