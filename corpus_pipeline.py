@@ -13,7 +13,7 @@ from firstweek.llm import common, decontamination, language_id, line_dedup, sent
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents in no known language, those without a letter, and fills missing ``lang`` values.
+    """Identifies the language of every text, which becomes its ``lang``, and drops documents without a letter.
 
     Languages are learned from the documents that have a ``lang``. If none has both a text and a ``lang``, no
     language is known, and every text with a letter stays as it is.
@@ -22,10 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     kept = docs.where(language_id.has_letter(F.col("text")))
     if not model.languages:
         return kept
-    given = F.nullif(F.col("lang"), F.lit(language_id.UNKNOWN))
-    # Only texts without a language need to be looked at.
-    found = language_id.language_of(F.when(given.isNull(), F.col("text")), model)["lang_pred"]
-    return kept.withColumn("lang", F.coalesce(given, found))
+    return kept.withColumn("lang", language_id.language_of(F.col("text"), model)["lang_pred"])
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

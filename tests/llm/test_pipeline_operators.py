@@ -313,6 +313,14 @@ def test_missing_languages_are_filled(spark):
     assert {r["doc_id"]: r["lang"] for r in kept.collect()} == {1: "en", 2: "de", 3: "en", 4: "de"}
 
 
+def test_languages_are_identified_from_every_text(spark):
+    english, german = "the and of that with from this " * 9, "der und die nicht mit eine zwischen " * 9
+    rows = [(i, *((english, "en") if i % 2 else (german, "de"))) for i in range(1, 21)]
+    docs = spark.createDataFrame([*rows, (21, german, "en")], "doc_id long, text string, lang string")  # the last label is wrong
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert {r["doc_id"]: r["lang"] for r in kept.collect()} == {i: lang for i, _, lang in rows} | {21: "de"}
+
+
 def test_shared_lines_go_whatever_other_columns_there_are(spark):
     docs = docs_of(spark, [LINE, LINE, LINE + "\nrest"]).withColumns({"n_lines": F.lit("own"), "rest": F.lit(7), "row": F.lit(8)})
     for given in (docs, docs.drop("n_chars")):
