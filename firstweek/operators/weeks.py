@@ -4,7 +4,7 @@ Postings are first reduced to one row per (account, posting date) holding the co
 features need. Spark does that reduction map-side (partial aggregation), so an account holding a large
 share of all postings never lands whole in one task: each task ships at most one row per account and
 day. Only these small account-day rows are joined to account records and windowed per account, and an
-account has at most one of them per calendar day.
+account has at most one of them per calendar day and opening date.
 """
 
 from __future__ import annotations
@@ -61,38 +61,46 @@ def posting_days(qualifying_postings: DataFrame) -> DataFrame:
     )
 
 
-def _record_exprs() -> list:
-    """What a day keeps of the account records joined to it."""
-    txn_date, date_open = F.col("transaction_date"), F.col("date_open")
-    return [
-        F.min(F.when(in_opening_period(txn_date, date_open), date_open)).alias("opened"),
-        F.max(F.datediff(txn_date, date_open) <= profiles.OPENING_PERIOD_DAYS).alias("young"),
-        F.max("original_credit_limit").alias("limit_max"),
-    ]
+def _opening(txn_date: Column, date_open: Column) -> tuple[Column, Column]:
+    """The opening date if the day lies 0..90 days after it, and whether the day is at most 90 days after it."""
+    young = F.datediff(txn_date, date_open) <= profiles.OPENING_PERIOD_DAYS
+    return F.when(in_opening_period(txn_date, date_open), date_open), young
 
 
 def attached_account_days(qualifying_rows: DataFrame) -> DataFrame:
-    """One row per account and day, as ``account_days`` makes them, from postings that carry their own account record."""
+    """One row per account and day, with the columns of ``account_days``, from postings that carry their own account record."""
+    opened, young = _opening(F.col("transaction_date"), F.col("date_open"))
     return qualifying_rows.groupBy("account_id", "transaction_date").agg(
-        *[e.alias(n) for n, e in _total_exprs().items()], *_record_exprs()
+        *[e.alias(n) for n, e in _total_exprs().items()],
+        F.min(opened).alias("opened"),
+        F.max(young).alias("young"),
+        F.max("original_credit_limit").alias("limit_max"),
     )
 
 
 def account_days(days: DataFrame, accounts: DataFrame, distinct_accounts: bool = False) -> DataFrame:
-    """Attach account records to posting days and fold them back to one row per account and day.
+    """Attach account records to posting days: one row per account, day and opening date on record.
 
     Each account row pairs with every posting, so totals are multiplied by the number of account rows
-    (at least 1). Per day it also keeps: ``opened`` = earliest date_open among account rows for which the
-    day lies 0..90 days after opening; ``young`` = some account row puts the day at most 90 days after
-    opening (negative ages count); ``limit_max`` = largest credit limit.
+    (at least 1). A row also has: ``opened`` = the opening date if the day lies 0..90 days after it; ``young`` =
+    the day is at most 90 days after opening (negative ages count); ``limit_max`` = largest credit limit.
+    Users take sums, smallest and largest values over an account's rows, so days need not be folded again.
+
+    Both sides are sorted by account, as the steps after it need them, and records aren't sent to every task.
     """
-    attrs = account_attributes(accounts, distinct=distinct_accounts)
-    joined = days.join(attrs, "account_id", "left")
-    sums = [F.sum(c).alias(c) for c in TOTAL_COLUMNS]
-    return joined.groupBy("account_id", "transaction_date").agg(
-        *sums,
-        *_record_exprs(),
-        F.sum(F.when(F.col("transaction_date") < F.col("date_open"), F.col("posting_rows")).otherwise(F.lit(0))).alias("preopen_rows"),
+    records = account_attributes(accounts, distinct=distinct_accounts).groupBy("account_id", "date_open")
+    records = records.agg(F.count("*").cast("int").alias("records"), F.max("original_credit_limit").alias("limit_max"))
+    joined = days.join(records.hint("merge"), "account_id", "left")
+    times, txn_date, date_open = F.coalesce("records", F.lit(1)), F.col("transaction_date"), F.col("date_open")
+    opened, young = _opening(txn_date, date_open)
+    return joined.select(
+        "account_id",
+        "transaction_date",
+        *[(F.col(c) * times).alias(c) for c in TOTAL_COLUMNS],
+        opened.alias("opened"),
+        young.alias("young"),
+        "limit_max",
+        F.when(txn_date < date_open, F.col("posting_rows") * times).otherwise(F.lit(0)).alias("preopen_rows"),
     )
 
 

@@ -4,8 +4,8 @@ The daily job for run date r (end e = r - 1) emits an account exactly when some
 has no qualifying date in the 90 days before it (d - 90 .. d - 1) and one of the week's postings is at
 most 90 days after opening; its week is d .. d + 6. So the union over many run dates follows from
 per-account range windows over the account-day rows, ordered by date: one look back 90 days and one
-look forward 6 days. An account has at most one account-day row per calendar day, so every window
-partition is bounded by the calendar, however many postings the account has.
+look forward 6 days. An account has at most one account-day row per calendar day and opening date, so every
+window partition is bounded by the calendar, however many postings the account has.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def replay_from_days(days: DataFrame, first_end: dt.date, last_end: dt.date) ->
         F.col("recent").isNull()
         & F.col("young")
         & F.col("transaction_date").between(F.lit(lo), F.lit(hi))
-    )
+    ).distinct()  # a day with several opening dates has equal rows by now
     totals = emitted.select(
         "*",
         F.date_add("transaction_date", profiles.WEEK_DAYS).alias("seventh_tran_date"),
