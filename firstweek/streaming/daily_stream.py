@@ -43,7 +43,8 @@ def read_landed_batches(spark: SparkSession, landed: str) -> DataFrame:
 
 
 def _replace_partitions(rows: DataFrame, folder: str, *columns: str) -> None:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(folder)
+    """Make the partitions of ``rows`` hold exactly these; each gets one file, however many tasks the rows come from."""
+    rows.repartition(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(folder)
 
 
 def _update_days(spark: SparkSession, landed: str, days: str, dates: list[dt.date], lookup: DataFrame) -> None:

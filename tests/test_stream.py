@@ -44,3 +44,13 @@ def test_stream_equals_replay_after_restart(spark, scratch):
     handler = daily_stream.make_batch_handler(spark, accounts, lookup, landed, table, FIRST_END, CLOSED_END)
     handler(spark.read.parquet(f"{source}/load_day=2024-04-02").select(*txns.columns), 0)
     assert normalized(feature_table.read_features(spark, table).collect()) == normalized(want.collect())
+
+
+def test_a_date_gets_one_file_a_batch(spark, scratch):
+    txns, accounts, lookup = golden.frames(spark)
+    landed = f"{scratch}/landed"
+    handler = daily_stream.make_batch_handler(spark, accounts, lookup, landed, f"{scratch}/features", FIRST_END, CLOSED_END)
+    handler(txns.union(txns).repartition(4), 0)
+    for folder in (landed, f"{landed}-days"):
+        files = spark.read.parquet(folder).select("transaction_date", "_metadata.file_path").distinct()
+        assert files.groupBy("transaction_date").count().where("count > 1").isEmpty()
