@@ -81,6 +81,8 @@ def test_postings_are_reduced_before_account_keyed_steps(spark, data_dir):
     scan = next(i for i in range(window, len(lines)) if "card_transactions.parquet" in lines[i])
     between = lines[window:scan]
     day_aggs = [line for line in between if "HashAggregate(keys=[account_id" in line and "transaction_date" in line]
-    assert len(day_aggs) >= 3  # fold after the account join, final and partial account-day totals
+    assert len(day_aggs) == 2  # final and partial account-day totals; days are not grouped again after the account join
+    join = next(i for i, line in enumerate(between) if "SortMergeJoin [account_id" in line)
+    assert all(between.index(line) > join for line in day_aggs)
     first_shuffle = next(line for line in reversed(between) if "Exchange hashpartitioning(" in line)
     assert "account_id" in first_shuffle and "transaction_date" in first_shuffle
