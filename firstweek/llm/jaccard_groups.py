@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from firstweek.llm.common import staged, texts_as_bytes
 from firstweek.llm.components import connected_components
+from firstweek.operators.prepare import bounded_broadcast
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -34,6 +35,8 @@ _GATHERED = 1 << 21
 PIECE = 1 << 18
 #: Sets that share a shingle are paired one by one if they are no more than this; larger crowds are all looked at.
 CROWD = 32
+#: Most ids of documents that are sent to every task to pick texts; more are joined by a shuffle of all texts.
+MAX_BROADCAST_IDS = 1 << 22
 _UNIT = ["group", "low", "high"]
 
 
@@ -302,24 +305,25 @@ def _own_piece(pieces: str) -> Column:
     return F.pmod(F.xxhash64("key"), F.col(pieces)).cast("int")
 
 
-def _within_groups(sets: DataFrame, percent: int, piece: int) -> DataFrame:
+def _within_groups(sets: DataFrame, groups: DataFrame, percent: int, piece: int) -> DataFrame:
     """Links among the sets of each group. Every two pieces of a large group are a unit of their own."""
-    crowded = sets.groupBy("group").agg(F.count("*").alias("members"), _pieces(F.sum("n"), piece).alias("pieces"))
-    dealt = sets.join(crowded.where("members > 1"), "group").withColumn("own", _own_piece("pieces"))
+    crowded = groups.groupBy("group").agg(F.count("*").alias("members"), _pieces(F.sum("n"), piece).alias("pieces"))
+    dealt = groups.join(crowded.where("members > 1"), "group").withColumn("own", _own_piece("pieces"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
     pairs = dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other"), "query": F.lit(False)})
-    return _compared(pairs, _link_all, percent)
+    return _compared(pairs.select(*_UNIT, "key", "query").join(sets, "key"), _link_all, percent)
 
 
-def _across_groups(sets: DataFrame, firsts: DataFrame, percent: int, piece: int) -> DataFrame:
+def _across_groups(sets: DataFrame, groups: DataFrame, firsts: DataFrame, percent: int, piece: int) -> DataFrame:
     """Links from sets to other groups that they may be similar to. The smaller group's sets ask the larger one.
 
-    ``sets`` has key, group, n and shingles; ``firsts`` each set's first shingles (shingle, key).
+    ``sets`` has key and shingles, ``groups`` each set's key, n and group; ``firsts`` has its first
+    shingles (shingle, key).
     """
-    facts = sets.groupBy("group").agg(
+    facts = groups.groupBy("group").agg(
         F.count("*").alias("members"), F.sum("n").alias("tokens"), F.min("n").alias("least"), F.max("n").alias("most")
     )
-    placed = firsts.join(sets.select("key", "n", "group"), "key").join(facts.select("group", "members"), "group")
+    placed = firsts.join(groups, "key").join(facts.select("group", "members"), "group")
     matrix = placed.select("shingle", F.col("group").alias("other"), F.col("members").alias("others")).distinct()
     larger = (F.col("others") > F.col("members")) | ((F.col("others") == F.col("members")) & (F.col("other") > F.col("group")))
     asked = placed.join(matrix, "shingle").where(larger).groupBy("key", "n", "other").agg(F.count("*").alias("common"))
@@ -332,13 +336,13 @@ def _across_groups(sets: DataFrame, firsts: DataFrame, percent: int, piece: int)
         .select("key", F.col("other").alias("group"), "n", "tokens")
     )
     queries = opened.groupBy("group").agg(_pieces(F.sum("n"), piece).alias("batches"), _pieces(F.first("tokens"), piece).alias("pieces"))
-    asking = opened.select("key", "group").join(queries, "group").join(sets.select("key", "shingles"), "key")
+    asking = opened.select("key", "group").join(queries, "group").withColumn("query", F.lit(True))
     asking = asking.withColumns({"high": _own_piece("batches"), "low": F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))})
-    members = sets.join(queries, "group")
+    members = groups.select("key", "group").join(queries, "group").withColumn("query", F.lit(False))
     members = members.withColumns({"low": _own_piece("pieces"), "high": F.explode(F.sequence(F.lit(0), F.col("batches") - 1))})
-    columns = [*_UNIT, "key", "shingles"]
-    rows = asking.select(*columns, F.lit(True).alias("query")).unionByName(members.select(*columns, F.lit(False).alias("query")))
-    return _compared(rows, _link_queries, percent)
+    columns = [*_UNIT, "key", "query"]
+    # Only keys are dealt until here; the sets themselves are moved once to them and once to their unit.
+    return _compared(asking.select(*columns).unionByName(members.select(*columns)).join(sets, "key"), _link_queries, percent)
 
 
 def similar_documents(
@@ -367,13 +371,16 @@ def similar_documents(
     distinct = staged(marked.where("n > 0").groupBy("key", "n").agg(F.min("doc_id").alias("first")), "distinct")
     firsts = staged(_likely(firsts.join(distinct.select("key", "n"), "key"), min_percent).select("shingle", "key"), "first-shingles")
     wanted = staged(distinct.join(firsts.groupBy("key").agg(F.min("shingle").alias("group")), "key"), "wanted")
-    texts = docs.join(wanted.select("first").distinct(), F.col("doc_id").eqNullSafe(F.col("first")), "left_semi").select("text")
-    whole = texts.mapInArrow(_set_rows(shingle_words), "key long, shingles binary")
-    sets = staged(whole.join(wanted.select("key", "group", "n"), "key"), "shingle-sets")
-    links = staged(_within_groups(sets, min_percent, piece), "links")
+    # Few documents are wanted, so their ids go to the texts. Ids with the same hash only bring a few texts more.
+    ids = bounded_broadcast(wanted.select(F.xxhash64("first").alias("id")).distinct(), MAX_BROADCAST_IDS)
+    texts = docs.join(ids, F.xxhash64("doc_id") == F.col("id"), "left_semi").select("text")
+    sets = staged(texts.mapInArrow(_set_rows(shingle_words), "key long, shingles binary"), "shingle-sets")
+    groups = wanted.select("key", "n", "group")
+    links = staged(_within_groups(sets, groups, min_percent, piece), "links")
     joined = connected_components(links).withColumnRenamed("node", "key")
-    sets = sets.drop("group").join(joined, "key", "left").withColumn("group", F.coalesce("component", "key")).drop("component")
-    links = links.unionByName(_across_groups(staged(sets, "grouped-sets"), firsts, min_percent, piece))
+    groups = groups.join(joined, "key", "left").select("key", "n", F.coalesce("component", "key").alias("group"))
+    groups = staged(groups, "groups")
+    links = links.unionByName(_across_groups(sets, groups, firsts, min_percent, piece))
     names = distinct.join(connected_components(links).withColumnRenamed("node", "key"), "key", "left")
     names = names.select("key", "first", F.coalesce("component", "key").alias("component"))
     smallest = names.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -99,6 +99,25 @@ def test_similar_documents_match_all_pairs(spark, piece):
         assert sorted(map(tuple, found.collect())) == groups(ids, word_sets(texts, size), percent)
 
 
+def test_similar_documents_pick_texts_without_moving_them(spark, monkeypatch):
+    """Sets are made where their texts are read, even if nothing is small enough to be broadcast by default."""
+    plans, staged = {}, jaccard_groups.staged
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return staged(df, name)
+
+    monkeypatch.setattr(jaccard_groups, "staged", noted)
+    docs = spark.createDataFrame([(1, "a b c d e f g h i j k"), (2, "a b c d e f g h i j k l")], "doc_id long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = jaccard_groups.similar_documents(docs).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert {r.component_id for r in found} == {1}
+    assert "BroadcastHashJoin" in plans["shingle-sets"] and "SortMergeJoin" not in plans["shingle-sets"]
+
+
 def test_similar_documents_of_odd_rows(spark):
     text = "a text that two rows without an id and one with an id have"
     rows = [(None, text), (None, text), (7, text), (7, text), (7, "another text of the same id, that stands alone"), (None, "alone"), (None, None)]
