@@ -7,6 +7,9 @@ Two similar sets then have one of their first shingles in common, and only these
 * What these links connect becomes the new groups. A matrix holds which shingle is among the first ones of a
   group's sets, all sets together. The number of a set's shingles in a group's column bounds how much it can
   have in common with any set of that group, and only groups that it could be similar to are opened for it.
+* The smaller of two similar sets shares one of even fewer first shingles, its early ones. Groups without an early
+  shingle in common with the other's first ones are never paired. So copies of one text that each have much of
+  their own, and are not similar to each other, don't meet at the frequent shingles that all of them hold.
 """
 
 from __future__ import annotations
@@ -128,14 +131,22 @@ class _RareFirst:
         return shingles[np.argsort(n, kind="stable")]
 
 
+def _first_rows(shingles: np.ndarray, keys: np.ndarray, early: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(keys), pa.array(early)], ["shingle", "key", "early"])
+
+
 def _first_shingles(size: int, percent: int, known: np.ndarray, counts: np.ndarray):
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each different set, so many of its rarest shingles that a similar set must share one of its own."""
+        """For each different set, so many of its rarest shingles that a similar set must share one of its own.
+
+        A similar set that is no smaller must share one of the ``early`` ones.
+        """
 
         def gathered() -> pa.RecordBatch:
-            shingles = np.concatenate([s for s, _ in waiting]) if waiting else np.zeros(0, np.uint64)
-            keys = np.repeat(np.array([k for _, k in waiting], np.int64), [len(s) for s, _ in waiting])
-            return pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(keys)], ["shingle", "key"])
+            shingles = np.concatenate([s for s, _, _ in waiting]) if waiting else np.zeros(0, np.uint64)
+            keys = np.repeat(np.array([k for _, k, _ in waiting], np.int64), [len(s) for s, _, _ in waiting])
+            early = np.concatenate([np.arange(len(s)) < e for s, _, e in waiting]) if waiting else np.zeros(0, bool)
+            return _first_rows(shingles.view(np.int64), keys, early)
 
         rare_first = _RareFirst(known, counts)
         hashes, seen, waiting, total = _WordHashes(), set(), [], 0
@@ -146,7 +157,7 @@ def _first_shingles(size: int, percent: int, known: np.ndarray, counts: np.ndarr
                     continue
                 seen.add(key)
                 part = rare_first(found)[: len(found) - -(-percent * len(found) // 100) + 1]
-                waiting.append((part, key))
+                waiting.append((part, key, len(found) - -(-2 * percent * len(found) // (100 + percent)) + 1))
                 total += len(part)
                 if total > _GATHERED:
                     yield gathered()
@@ -159,12 +170,12 @@ def _first_shingles(size: int, percent: int, known: np.ndarray, counts: np.ndarr
 
 
 def _held_by_several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different (shingle, key) rows whose shingle has more than one key. Rows come sorted by both."""
+    """The different (shingle, key, early) rows whose shingle has more than one key. Rows come sorted by shingle and key."""
     # The last row waits for the next batch; ``before`` says whether the row before it had the same shingle.
-    rows, before = np.zeros((0, 2), np.int64), False
+    rows, before = np.zeros((0, 3), np.int64), False
     for last, batch in _with_last(batches):
         if batch is not None:
-            new = np.stack([batch.column(c).to_numpy() for c in ("shingle", "key")], axis=1)
+            new = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("shingle", "key", "early")], axis=1)
             rows = np.concatenate([rows, new])
             rows = rows[np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)])] if len(rows) else rows
         if not len(rows):
@@ -173,7 +184,7 @@ def _held_by_several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         shared = np.concatenate([[before], follows]) | np.concatenate([follows, [False]])
         done = len(rows) if last else len(rows) - 1
         kept = rows[:done][shared[:done]]
-        yield pa.RecordBatch.from_arrays([pa.array(kept[:, 0]), pa.array(kept[:, 1])], ["shingle", "key"])
+        yield _first_rows(kept[:, 0], kept[:, 1], kept[:, 2] > 0)
         before, rows = bool(follows[-1]) if len(follows) else before, rows[done:]
 
 
@@ -314,19 +325,31 @@ def _within_groups(sets: DataFrame, groups: DataFrame, percent: int, piece: int)
     return _compared(pairs.select(*_UNIT, "key", "query").join(sets, "key"), _link_all, percent)
 
 
+def _paired_groups(matrix: DataFrame) -> DataFrame:
+    """Each ``group`` and every larger ``other`` one that may hold a set similar to one of its own.
+
+    The smaller of two similar sets has an early shingle that is among the first ones of the other.
+    """
+    one, two = (F.struct("members", "group").alias(c) for c in ("one", "two"))
+    pairs = matrix.where("early").select("shingle", one).join(matrix.select("shingle", two), "shingle").where("one <> two")
+    pairs = pairs.select(F.least("one", "two").alias("small"), F.greatest("one", "two").alias("large"))
+    return pairs.select(F.col("small.group").alias("group"), F.col("large.group").alias("other")).distinct()
+
+
 def _across_groups(sets: DataFrame, groups: DataFrame, firsts: DataFrame, percent: int, piece: int) -> DataFrame:
     """Links from sets to other groups that they may be similar to. The smaller group's sets ask the larger one.
 
     ``sets`` has key and shingles, ``groups`` each set's key, n and group; ``firsts`` has its first
-    shingles (shingle, key).
+    shingles (shingle, key, early).
     """
     facts = groups.groupBy("group").agg(
         F.count("*").alias("members"), F.sum("n").alias("tokens"), F.min("n").alias("least"), F.max("n").alias("most")
     )
     placed = firsts.join(groups, "key").join(facts.select("group", "members"), "group")
-    matrix = placed.select("shingle", F.col("group").alias("other"), F.col("members").alias("others")).distinct()
-    larger = (F.col("others") > F.col("members")) | ((F.col("others") == F.col("members")) & (F.col("other") > F.col("group")))
-    asked = placed.join(matrix, "shingle").where(larger).groupBy("key", "n", "other").agg(F.count("*").alias("common"))
+    matrix = placed.groupBy("shingle", "group", "members").agg(F.max("early").alias("early"))
+    asked = placed.select("key", "n", "group", "shingle").join(_paired_groups(matrix), "group")
+    asked = asked.join(matrix.select("shingle", F.col("group").alias("other")), ["shingle", "other"])
+    asked = asked.groupBy("key", "n", "other").agg(F.count("*").alias("common"))
     # The sizes of a group's sets are within [least, most]; what is needed is smallest at the ends of that range.
     n = F.col("n")
     low, high = F.greatest("least", F.ceil(percent * n / 100)), F.least("most", F.floor(100 * n / percent))
@@ -364,12 +387,14 @@ def similar_documents(
     marked = staged(docs.select("doc_id", shingle_sets(F.col("text"), shingle_words).alias("s")), "sets")
     known, counts = _frequent_shingles(marked.select("s.frequent"))
     marked = marked.select("doc_id", "s.n", "s.key")
-    firsts = docs.select("text").mapInArrow(_first_shingles(shingle_words, min_percent, known, counts), "shingle long, key long")
+    kinds = "shingle long, key long, early boolean"
+    firsts = docs.select("text").mapInArrow(_first_shingles(shingle_words, min_percent, known, counts), kinds)
     firsts = firsts.repartition("shingle").sortWithinPartitions("shingle", "key")
-    firsts = staged(firsts.mapInArrow(_held_by_several, "shingle long, key long"), "shared-shingles")
+    firsts = staged(firsts.mapInArrow(_held_by_several, kinds), "shared-shingles")
     # One document stands for each set, and only sets that may be similar to another are looked at.
     distinct = staged(marked.where("n > 0").groupBy("key", "n").agg(F.min("doc_id").alias("first")), "distinct")
-    firsts = staged(_likely(firsts.join(distinct.select("key", "n"), "key"), min_percent).select("shingle", "key"), "first-shingles")
+    firsts = _likely(firsts.join(distinct.select("key", "n"), "key"), min_percent)
+    firsts = staged(firsts.select("shingle", "key", "early"), "first-shingles")
     wanted = staged(distinct.join(firsts.groupBy("key").agg(F.min("shingle").alias("group")), "key"), "wanted")
     # Few documents are wanted, so their ids go to the texts. Ids with the same hash only bring a few texts more.
     ids = bounded_broadcast(wanted.select(F.xxhash64("first").alias("id")).distinct(), MAX_BROADCAST_IDS)

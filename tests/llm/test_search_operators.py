@@ -118,6 +118,37 @@ def test_similar_documents_pick_texts_without_moving_them(spark, monkeypatch):
     assert "BroadcastHashJoin" in plans["shingle-sets"] and "SortMergeJoin" not in plans["shingle-sets"]
 
 
+def joined_rows(plan):
+    """Rows that each join below ``plan`` has made."""
+    made = [plan.metrics().apply("numOutputRows").value()] if "Join" in plan.nodeName() else []
+    children = plan.children()
+    return made + [n for k in range(children.size()) for n in joined_rows(children.apply(k))]
+
+
+def test_differing_copies_of_one_text_are_not_paired_with_each_other(spark, monkeypatch):
+    """Each copy is similar to the text or to nothing, so rows grow with the copies, not with their pairs."""
+    rng, copies = random.Random(8), 150
+    words = [f"w{k}" for k in range(100)]
+    texts = [" ".join(words)]
+    for k in range(copies):  # made up: three or four words of each copy are its own, so any two copies are far apart
+        copy = list(words)
+        for at in rng.sample(range(5, 95, 6), 3 + k % 2):
+            copy[at] = f"own{k}"
+        texts.append(" ".join(copy))
+    seen, across = [], jaccard_groups._across_groups
+    monkeypatch.setattr(jaccard_groups, "_across_groups", lambda *args: seen.append(across(*args)) or seen[-1])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = jaccard_groups.similar_documents(docs)
+    assert sorted(map(tuple, found.collect())) == groups(range(len(texts)), word_sets(texts, 5), 80)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        links = seen[0].select("a", "b")
+        links.collect()
+        assert max(joined_rows(links._jdf.queryExecution().executedPlan())) < 30 * copies
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_similar_documents_of_odd_rows(spark):
     text = "a text that two rows without an id and one with an id have"
     rows = [(None, text), (None, text), (7, text), (7, text), (7, "another text of the same id, that stands alone"), (None, "alone"), (None, None)]
