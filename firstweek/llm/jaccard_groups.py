@@ -7,9 +7,11 @@ Two similar sets then have one of their first shingles in common, and only these
 * What these links connect becomes the new groups. A matrix holds which shingle is among the first ones of a
   group's sets, all sets together. The number of a set's shingles in a group's column bounds how much it can
   have in common with any set of that group, and only groups that it could be similar to are opened for it.
-* The smaller of two similar sets shares one of even fewer first shingles, its early ones. Groups without an early
-  shingle in common with the other's first ones are never paired. So copies of one text that each have much of
-  their own, and are not similar to each other, don't meet at the frequent shingles that all of them hold.
+* Groups are first compared with the largest one at each of their shingles only, and joined again. So the many copies
+  of one text that are similar to it come together without being paired with each other.
+* The rest are paired at a shingle only if it stands early enough in both sets, given their sizes, to be the first that
+  two similar sets have in common. So copies of one text that each have much of their own, and are not similar to each
+  other, don't meet at the frequent shingles that all of them hold.
 """
 
 from __future__ import annotations
@@ -131,22 +133,22 @@ class _RareFirst:
         return shingles[np.argsort(n, kind="stable")]
 
 
-def _first_rows(shingles: np.ndarray, keys: np.ndarray, early: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(keys), pa.array(early)], ["shingle", "key", "early"])
+def _first_rows(shingles: np.ndarray, keys: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(keys), pa.array(at, pa.int32())], ["shingle", "key", "at"])
 
 
 def _first_shingles(size: int, percent: int, known: np.ndarray, counts: np.ndarray):
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each different set, so many of its rarest shingles that a similar set must share one of its own.
 
-        A similar set that is no smaller must share one of the ``early`` ones.
+        ``at`` is how many shingles of the set are rarer.
         """
 
         def gathered() -> pa.RecordBatch:
-            shingles = np.concatenate([s for s, _, _ in waiting]) if waiting else np.zeros(0, np.uint64)
-            keys = np.repeat(np.array([k for _, k, _ in waiting], np.int64), [len(s) for s, _, _ in waiting])
-            early = np.concatenate([np.arange(len(s)) < e for s, _, e in waiting]) if waiting else np.zeros(0, bool)
-            return _first_rows(shingles.view(np.int64), keys, early)
+            shingles = np.concatenate([s for s, _ in waiting]) if waiting else np.zeros(0, np.uint64)
+            keys = np.repeat(np.array([k for _, k in waiting], np.int64), [len(s) for s, _ in waiting])
+            at = np.concatenate([np.arange(len(s)) for s, _ in waiting]) if waiting else np.zeros(0, np.int64)
+            return _first_rows(shingles.view(np.int64), keys, at)
 
         rare_first = _RareFirst(known, counts)
         hashes, seen, waiting, total = _WordHashes(), set(), [], 0
@@ -157,7 +159,7 @@ def _first_shingles(size: int, percent: int, known: np.ndarray, counts: np.ndarr
                     continue
                 seen.add(key)
                 part = rare_first(found)[: len(found) - -(-percent * len(found) // 100) + 1]
-                waiting.append((part, key, len(found) - -(-2 * percent * len(found) // (100 + percent)) + 1))
+                waiting.append((part, key))
                 total += len(part)
                 if total > _GATHERED:
                     yield gathered()
@@ -170,12 +172,12 @@ def _first_shingles(size: int, percent: int, known: np.ndarray, counts: np.ndarr
 
 
 def _held_by_several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different (shingle, key, early) rows whose shingle has more than one key. Rows come sorted by shingle and key."""
+    """The different (shingle, key, at) rows whose shingle has more than one key. Rows come sorted by shingle and key."""
     # The last row waits for the next batch; ``before`` says whether the row before it had the same shingle.
     rows, before = np.zeros((0, 3), np.int64), False
     for last, batch in _with_last(batches):
         if batch is not None:
-            new = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("shingle", "key", "early")], axis=1)
+            new = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("shingle", "key", "at")], axis=1)
             rows = np.concatenate([rows, new])
             rows = rows[np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)])] if len(rows) else rows
         if not len(rows):
@@ -184,7 +186,7 @@ def _held_by_several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         shared = np.concatenate([[before], follows]) | np.concatenate([follows, [False]])
         done = len(rows) if last else len(rows) - 1
         kept = rows[:done][shared[:done]]
-        yield _first_rows(kept[:, 0], kept[:, 1], kept[:, 2] > 0)
+        yield _first_rows(kept[:, 0], kept[:, 1], kept[:, 2])
         before, rows = bool(follows[-1]) if len(follows) else before, rows[done:]
 
 
@@ -325,30 +327,53 @@ def _within_groups(sets: DataFrame, groups: DataFrame, percent: int, piece: int)
     return _compared(pairs.select(*_UNIT, "key", "query").join(sets, "key"), _link_all, percent)
 
 
-def _paired_groups(matrix: DataFrame) -> DataFrame:
-    """Each ``group`` and every larger ``other`` one that may hold a set similar to one of its own.
+def _size_class(n: Column) -> Column:
+    """Ascending numbers for sizes; those of one class differ by less than five percent."""
+    return F.floor(16 * F.log2(n))
 
-    The smaller of two similar sets has an early shingle that is among the first ones of the other.
+
+def _with_largest(placed: DataFrame) -> DataFrame:
+    """Each group (``one``) with the largest group (``two``) at each of its shingles."""
+    sized = placed.select("shingle", F.struct("members", "group").alias("one"))
+    return sized.join(sized.groupBy("shingle").agg(F.max("one").alias("two")), "shingle").select("one", "two")
+
+
+def _within_reach(placed: DataFrame, percent: int) -> DataFrame:
+    """Groups (``one`` and ``two``) with a shingle that may be the first one that two similar sets of theirs share.
+
+    What two sets share lies at that shingle or after it in both, which is enough only if neither set is larger than
+    the other's ``reach`` there. Sets meet by the size classes of the smaller and the larger one.
     """
-    one, two = (F.struct("members", "group").alias(c) for c in ("one", "two"))
-    pairs = matrix.where("early").select("shingle", one).join(matrix.select("shingle", two), "shingle").where("one <> two")
-    pairs = pairs.select(F.least("one", "two").alias("small"), F.greatest("one", "two").alias("large"))
-    return pairs.select(F.col("small.group").alias("group"), F.col("large.group").alias("other")).distinct()
+    n, reach, least = F.col("n"), F.col("reach"), F.ceil(percent * F.col("n") / 100)
+    placed = placed.withColumn("reach", F.floor((100 + percent) * (n - F.col("at")) / percent) - n).where(reach >= least)
+    # One row for all sets of a group and size class: the classes of larger sets, then of smaller ones, to meet.
+    held = placed.groupBy("shingle", F.struct("members", "group").alias("one"), _size_class(n).alias("own")).agg(
+        _size_class(F.max(F.when(reach >= n, reach))).alias("largest"),
+        _size_class(F.min(least)).alias("smallest"),
+        _size_class(F.max(F.least(n, reach))).alias("below"),
+    )
+    small = held.where("largest is not null").select("shingle", "one", F.col("own").alias("small"), F.explode(F.sequence("own", "largest")).alias("large"))
+    large = held.select("shingle", F.col("one").alias("two"), F.explode(F.sequence("smallest", "below")).alias("small"), F.col("own").alias("large"))
+    return small.join(large, ["shingle", "small", "large"]).select("one", "two")
 
 
-def _across_groups(sets: DataFrame, groups: DataFrame, firsts: DataFrame, percent: int, piece: int) -> DataFrame:
+def _across_groups(sets: DataFrame, groups: DataFrame, firsts: DataFrame, percent: int, piece: int, largest: bool) -> DataFrame:
     """Links from sets to other groups that they may be similar to. The smaller group's sets ask the larger one.
 
     ``sets`` has key and shingles, ``groups`` each set's key, n and group; ``firsts`` has its first
-    shingles (shingle, key, early).
+    shingles (shingle, key, at). With ``largest``, groups only meet the largest one at each shingle.
     """
     facts = groups.groupBy("group").agg(
         F.count("*").alias("members"), F.sum("n").alias("tokens"), F.min("n").alias("least"), F.max("n").alias("most")
     )
     placed = firsts.join(groups, "key").join(facts.select("group", "members"), "group")
-    matrix = placed.groupBy("shingle", "group", "members").agg(F.max("early").alias("early"))
-    asked = placed.select("key", "n", "group", "shingle").join(_paired_groups(matrix), "group")
-    asked = asked.join(matrix.select("shingle", F.col("group").alias("other")), ["shingle", "other"])
+    several = placed.groupBy("shingle").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b")
+    placed = staged(placed.join(several, "shingle", "left_semi"), "between-groups")
+    pairs = (_with_largest(placed) if largest else _within_reach(placed, percent)).where("one <> two")
+    pairs = pairs.select(F.least("one", "two").alias("small"), F.greatest("one", "two").alias("large"))
+    pairs = pairs.select(F.col("small.group").alias("group"), F.col("large.group").alias("other")).distinct()
+    asked = placed.select("key", "n", "group", "shingle").join(pairs, "group")
+    asked = asked.join(placed.select("shingle", F.col("group").alias("other")).distinct(), ["shingle", "other"])
     asked = asked.groupBy("key", "n", "other").agg(F.count("*").alias("common"))
     # The sizes of a group's sets are within [least, most]; what is needed is smallest at the ends of that range.
     n = F.col("n")
@@ -387,14 +412,14 @@ def similar_documents(
     marked = staged(docs.select("doc_id", shingle_sets(F.col("text"), shingle_words).alias("s")), "sets")
     known, counts = _frequent_shingles(marked.select("s.frequent"))
     marked = marked.select("doc_id", "s.n", "s.key")
-    kinds = "shingle long, key long, early boolean"
+    kinds = "shingle long, key long, at int"
     firsts = docs.select("text").mapInArrow(_first_shingles(shingle_words, min_percent, known, counts), kinds)
     firsts = firsts.repartition("shingle").sortWithinPartitions("shingle", "key")
     firsts = staged(firsts.mapInArrow(_held_by_several, kinds), "shared-shingles")
     # One document stands for each set, and only sets that may be similar to another are looked at.
     distinct = staged(marked.where("n > 0").groupBy("key", "n").agg(F.min("doc_id").alias("first")), "distinct")
     firsts = _likely(firsts.join(distinct.select("key", "n"), "key"), min_percent)
-    firsts = staged(firsts.select("shingle", "key", "early"), "first-shingles")
+    firsts = staged(firsts.select("shingle", "key", "at"), "first-shingles")
     wanted = staged(distinct.join(firsts.groupBy("key").agg(F.min("shingle").alias("group")), "key"), "wanted")
     # Few documents are wanted, so their ids go to the texts. Ids with the same hash only bring a few texts more.
     ids = bounded_broadcast(wanted.select(F.xxhash64("first").alias("id")).distinct(), MAX_BROADCAST_IDS)
@@ -402,10 +427,11 @@ def similar_documents(
     sets = staged(texts.mapInArrow(_set_rows(shingle_words), "key long, shingles binary"), "shingle-sets")
     groups = wanted.select("key", "n", "group")
     links = staged(_within_groups(sets, groups, min_percent, piece), "links")
-    joined = connected_components(links).withColumnRenamed("node", "key")
-    groups = groups.join(joined, "key", "left").select("key", "n", F.coalesce("component", "key").alias("group"))
-    groups = staged(groups, "groups")
-    links = links.unionByName(_across_groups(sets, groups, firsts, min_percent, piece))
+    for largest in (True, False):
+        joined = connected_components(links).withColumnRenamed("node", "key")
+        groups = groups.join(joined, "key", "left").select("key", "n", F.coalesce("component", "key").alias("group"))
+        groups = staged(groups, "groups")
+        links = staged(links.unionByName(_across_groups(sets, groups, firsts, min_percent, piece, largest)), "links")
     names = distinct.join(connected_components(links).withColumnRenamed("node", "key"), "key", "left")
     names = names.select("key", "first", F.coalesce("component", "key").alias("component"))
     smallest = names.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -125,14 +125,15 @@ def joined_rows(plan):
     return made + [n for k in range(children.size()) for n in joined_rows(children.apply(k))]
 
 
-def test_differing_copies_of_one_text_are_not_paired_with_each_other(spark, monkeypatch):
+@pytest.mark.parametrize("fewest", [3, 2])
+def test_differing_copies_of_one_text_are_not_paired_with_each_other(spark, monkeypatch, fewest):
     """Each copy is similar to the text or to nothing, so rows grow with the copies, not with their pairs."""
     rng, copies = random.Random(8), 150
     words = [f"w{k}" for k in range(100)]
     texts = [" ".join(words)]
-    for k in range(copies):  # made up: three or four words of each copy are its own, so any two copies are far apart
+    for k in range(copies):  # made up: two to four words of each copy are its own, so any two copies are far apart
         copy = list(words)
-        for at in rng.sample(range(5, 95, 6), 3 + k % 2):
+        for at in rng.sample(range(5, 95, 6), fewest + k % 2):
             copy[at] = f"own{k}"
         texts.append(" ".join(copy))
     seen, across = [], jaccard_groups._across_groups
@@ -142,9 +143,10 @@ def test_differing_copies_of_one_text_are_not_paired_with_each_other(spark, monk
     assert sorted(map(tuple, found.collect())) == groups(range(len(texts)), word_sets(texts, 5), 80)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        links = seen[0].select("a", "b")
-        links.collect()
-        assert max(joined_rows(links._jdf.queryExecution().executedPlan())) < 30 * copies
+        for links in seen:
+            links = links.select("a", "b")
+            links.collect()
+            assert max(joined_rows(links._jdf.queryExecution().executedPlan())) < 30 * copies
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
